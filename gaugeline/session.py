@@ -26,7 +26,7 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
                   extra: dict[str, str] | None = None) -> SparkSession:
     """A session for local runs and tests; on a cluster use the cluster's own session."""
     b = (SparkSession.builder.master(master).appName(app_name)
-         .config("spark.ui.enabled", "false")
+         .config("spark.ui.enabled", "false").config("spark.ui.showConsoleProgress", "false")
          .config("spark.sql.shuffle.partitions", str(shuffle_partitions)))
     for k, v in {**SCALE_SETTINGS, **(extra or {})}.items():
         b = b.config(k, v)
