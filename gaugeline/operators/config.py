@@ -157,15 +157,20 @@ def legacy_events(changes: DataFrame) -> DataFrame:
     return _relevant(changes, ["legacy"], F.lit(True), fields)
 
 
-def current(events: DataFrame) -> DataFrame:
-    """The value per node after its last relevant event; removed nodes give no row.
+def last_event(events: DataFrame) -> DataFrame:
+    """Each node's last relevant event by ``change_id``, removes included (``is_set`` false).
 
     ``max_by`` aggregates partially before the shuffle, so each node's history
     is reduced map-side.
     """
     value_cols = [c for c in events.columns if c not in ("node",)]
     last = events.groupBy("node").agg(F.max_by(F.struct(*value_cols), F.col("change_id")).alias("last"))
-    return last.select("node", "last.*").filter(F.col("is_set")).drop("is_set")
+    return last.select("node", "last.*")
+
+
+def current(events: DataFrame) -> DataFrame:
+    """The value per node after its last relevant event; removed nodes give no row."""
+    return last_event(events).filter(F.col("is_set")).drop("is_set")
 
 
 def validity(events: DataFrame) -> DataFrame:

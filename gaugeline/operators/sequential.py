@@ -60,6 +60,32 @@ def _repair(buf: list[tuple], lo: float, hi: float) -> list[float]:
     return out
 
 
+def _limits(lo, hi) -> bool:
+    return lo is not None and hi is not None and not (np.isnan(lo) or np.isnan(hi))
+
+
+def hold_step(r: tuple, buf: list[tuple], deadline, hold_ms: int = HOLD_MS, both_bounds_on_last: bool = False):
+    """One reading through the hold state machine.
+
+    ``r`` follows ``HOLD_INPUT`` (value ``v`` at 9, limits at 10 and 11, a
+    missing limit as None or NaN).  Returns the emitted readings as
+    ``(reading, value, emitting reading, repaired)``, the new buffer and the
+    new deadline (None when idle).
+    """
+    lo, hi = r[10], r[11]
+    limits = _limits(lo, hi)
+    if deadline is None:
+        if not limits or _band(lo, r[9], hi):
+            return [(r, r[9], r, False)], [], None
+        return [], [r], r[7] + hold_ms
+    if r[7] <= deadline:
+        return [], buf + [r], deadline
+    last_v, close_v = buf[-1][9], r[9]
+    ok = limits and (_band(lo, last_v, hi) if both_bounds_on_last else bool(last_v < hi and close_v > lo))
+    values = _repair(buf, lo, hi) if ok else [b[9] for b in buf]
+    return [(b, v, r, ok) for b, v in zip(buf, values)], [], None
+
+
 def hold_despike(batches: Iterator[pd.DataFrame], hold_ms: int = HOLD_MS, flush_open: bool = False,
                  reprocess_closer: bool = False, both_bounds_on_last: bool = False) -> Iterator[pd.DataFrame]:
     """Hold-and-repair despiking over rows sorted by sensor and arrival order.
@@ -75,45 +101,46 @@ def hold_despike(batches: Iterator[pd.DataFrame], hold_ms: int = HOLD_MS, flush_
     and ``flush_open`` change that, and ``both_bounds_on_last`` tests the last
     buffered value against both limits.
     """
+    names = [c.split()[0] for c in HOLD_SCHEMA.split(", ")]
     key, buf, deadline, seq = None, [], None, 0
     for pdf in batches:
         out = []
         cols = [pdf[c].to_numpy() for c in HOLD_INPUT]
         for r in zip(*cols):
-            sid = r[0]
-            if sid != key:
+            if r[0] != key:
                 if flush_open and buf:
-                    out.extend(_emit(buf, None, buf[-1], False, seq))
+                    out.extend(_row(b, b[9], False, buf[-1], seq) for b in buf)
                     seq += 1
-                key, buf, deadline = sid, [], None
-            todo = [r]
-            while todo:
-                cur = todo.pop()
-                lo, hi = cur[10], cur[11]
-                limits = not (np.isnan(lo) or np.isnan(hi))
-                if deadline is None:
-                    if not limits or _band(lo, cur[9], hi):
-                        out.append(_row(cur, cur[9], False, cur, seq))
-                        seq += 1
-                    else:
-                        buf, deadline = [cur], cur[7] + hold_ms
-                elif cur[7] <= deadline:
-                    buf.append(cur)
-                else:
-                    last_v, close_v = buf[-1][9], cur[9]
-                    ok = limits and last_v < hi and close_v > lo
-                    if both_bounds_on_last:
-                        ok = limits and _band(lo, last_v, hi)
-                    values = _repair(buf, lo, hi) if ok else [b[9] for b in buf]
-                    out.extend(_row(b, v, ok, cur, seq) for b, v in zip(buf, values))
+                key, buf, deadline = r[0], [], None
+            was_open = deadline is not None
+            emitted, buf, deadline = hold_step(r, buf, deadline, hold_ms, both_bounds_on_last)
+            if emitted:
+                out.extend(_row(b, v, ok, e, seq) for b, v, e, ok in emitted)
+                seq += 1
+            if was_open and deadline is None and reprocess_closer:
+                emitted, buf, deadline = hold_step(r, buf, deadline, hold_ms, both_bounds_on_last)
+                if emitted:
+                    out.extend(_row(b, v, ok, e, seq) for b, v, e, ok in emitted)
                     seq += 1
-                    buf, deadline = [], None
-                    if reprocess_closer:
-                        todo.append(cur)
-        yield pd.DataFrame(out, columns=[c.split()[0] for c in HOLD_SCHEMA.split(", ")])
+        yield pd.DataFrame(out, columns=names)
     if flush_open and buf:
-        yield pd.DataFrame(_emit(buf, None, buf[-1], False, seq),
-                           columns=[c.split()[0] for c in HOLD_SCHEMA.split(", ")])
+        yield pd.DataFrame([_row(b, b[9], False, buf[-1], seq) for b in buf], columns=names)
+
+
+def outer_level(v: float, u1, d1, u2, d2, u3, d3) -> int:
+    """Outer-band level of one value; comparisons with a missing threshold or NaN are false."""
+    def gt(x, t):
+        return t is not None and bool(x > t)
+
+    def lt(x, t):
+        return t is not None and bool(x < t)
+    if gt(v, u1) or lt(v, d1):
+        return 1
+    if (gt(v, u2) and lt(v, u1)) or (gt(v, d1) and lt(v, d2)):
+        return 2
+    if (gt(v, u3) and lt(v, u2)) or (gt(v, d2) and lt(v, d3)):
+        return 3
+    return 0
 
 
 def _row(r: tuple, value: float, repaired: bool, emitter: tuple, seq: int) -> tuple:
@@ -121,11 +148,6 @@ def _row(r: tuple, value: float, repaired: bool, emitter: tuple, seq: int) -> tu
             emitter[1], int(emitter[2]), int(emitter[3]), int(emitter[6]), int(emitter[5]), seq)
 
 
-def _emit(buf: list[tuple], values, emitter: tuple, repaired: bool, seq: int) -> list[tuple]:
-    return [_row(b, b[9] if values is None else v, repaired, emitter, seq)
-            for b, v in zip(buf, values or [None] * len(buf))]
-
-
 def despike_hold(readings: DataFrame, hold_ms: int = HOLD_MS, partitions: int | None = None, **options) -> DataFrame:
     """Hold-and-repair despiking of readings (columns ``HOLD_INPUT``) per sensor in arrival order.
 

@@ -76,14 +76,14 @@ def config_validity(spark: SparkSession, data_dir: str) -> DataFrame:
     return iv.filter(F.col("is_set")).select("change_id", "node", "valid_from", "valid_to")
 
 
-def bridge_readings_asof(packets: DataFrame, changes: DataFrame, keep: list[str]) -> DataFrame:
+def bridge_readings_asof(packets: DataFrame, changes: DataFrame, keep: list[str], dedup: bool = True) -> DataFrame:
     """Distinct bridge packets with the configuration in force at ``ingest_ms``, unpacked to readings.
 
     The as-of join runs on packets, before unpacking, so it joins one row per
     packet rather than one per reading.
     """
     iv = cfg.validity(cfg.bridge_events(changes))
-    p = cfg.attach_asof(distinct_packets(packets), iv, "sensor_id", "ingest_ms", BRIDGE_FIELDS)
+    p = cfg.attach_asof(distinct_packets(packets) if dedup else packets, iv, "sensor_id", "ingest_ms", BRIDGE_FIELDS)
     return unpack(p, keep + ["config_change_id", *BRIDGE_FIELDS])
 
 
@@ -124,3 +124,42 @@ def status_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     p = cfg.attach_status(p, read_table(spark, data_dir, "config_changes"))
     return routes(p).select("topic", "kafka_partition", "kafka_offset", "sensor_id", "domain", "status",
                             "raw", "processed", "alarms", "recent")
+
+
+# ------------------------------------------------------------------ reference SQL (DuckDB) for tests
+
+_NUM = "'[+-]?(\\d+\\.?\\d*|\\.\\d+)([eE][+-]?\\d+)?'"
+
+
+def _num_sql(path: str) -> str:
+    t = f"trim(json_extract_string(json, '{path}'))"
+    return f"CASE WHEN regexp_full_match({t}, {_NUM}) THEN TRY_CAST({t} AS DOUBLE) END"
+
+
+BRIDGE_EVENTS_SQL = f"""
+SELECT change_id, node, changed_ms, op,
+       op IN ('added', 'updated') AND json_valid(json) AND json_type(json) = 'OBJECT'
+         AND json_type(json, '$.bridge_dynamic') = 'OBJECT' AS is_set,
+       {_num_sql('$.bridge_dynamic.burrMin')} AS burr_min, {_num_sql('$.bridge_dynamic.burrMax')} AS burr_max,
+       {_num_sql('$.bridge_dynamic.zero')} AS zero,
+       {_num_sql('$.bridge_dynamic.alarmFirstLevelUp')} AS u1, {_num_sql('$.bridge_dynamic.alarmFirstLevelDown')} AS d1,
+       {_num_sql('$.bridge_dynamic.alarmSecondLevelUp')} AS u2, {_num_sql('$.bridge_dynamic.alarmSecondLevelDown')} AS d2,
+       {_num_sql('$.bridge_dynamic.alarmThirdLevelUp')} AS u3, {_num_sql('$.bridge_dynamic.alarmThirdLevelDown')} AS d3
+FROM config_changes WHERE domain = 'bridge' AND node IS NOT NULL
+"""
+
+BRIDGE_CONFIG_CURRENT_SQL = f"""
+WITH ev AS ({BRIDGE_EVENTS_SQL}),
+rel AS (SELECT * FROM ev WHERE is_set OR op = 'removed'),
+last AS (SELECT *, row_number() OVER (PARTITION BY node ORDER BY change_id DESC) AS rn FROM rel)
+SELECT node, burr_min, burr_max, zero, u1, d1, u2, d2, u3, d3, change_id, changed_ms
+FROM last WHERE rn = 1 AND is_set
+"""
+
+CONFIG_VALIDITY_SQL = f"""
+WITH ev AS ({BRIDGE_EVENTS_SQL}),
+rel AS (SELECT * FROM ev WHERE is_set OR op = 'removed'),
+iv AS (SELECT change_id, node, is_set, changed_ms AS valid_from,
+              lead(changed_ms) OVER (PARTITION BY node ORDER BY change_id) AS valid_to FROM rel)
+SELECT change_id, node, valid_from, valid_to FROM iv WHERE is_set
+"""

@@ -37,9 +37,9 @@ def _outputs(r: DataFrame, alarm_statuses: tuple[str, ...]) -> DataFrame:
     return proc.select(*JOB_COLUMNS).unionByName(alarm.select(*JOB_COLUMNS))
 
 
-def gas_rows(packets: DataFrame, changes: DataFrame) -> DataFrame:
+def gas_rows(packets: DataFrame, changes: DataFrame, dedup: bool = True) -> DataFrame:
     """Gas readings graded by the fixed inner bands in force, with the status in force."""
-    p = distinct_packets(packets)
+    p = distinct_packets(packets) if dedup else packets
     p = cfg.attach_asof(p, cfg.validity(cfg.gas_events(changes)), "sensor_id", "ingest_ms", cfg.THRESHOLDS)
     p = cfg.attach_status(p, changes, exclude_section="gas_fixation", domains=None)
     r = unpack(p, [*KEY, "ingest_ms", "location", "status", "config_change_id", *cfg.THRESHOLDS])

@@ -137,3 +137,26 @@ def readings_history_append(spark: SparkSession, data_dir: str, table_path: str
     cols = ["out_topic", "sensor_id", *COORDINATES, "pos", "location", "terminal", "sensor", "sensor_type",
             "data_type", "monitoring", "rtime", "time", "level", "values", "domain", "day"]
     return spark.read.parquet(path).select(*cols)
+
+
+# ------------------------------------------------------------------ reference SQL (DuckDB) for tests
+
+HISTORY_SCAN_SQL = """
+SELECT row_key, family, qualifier, version_ms, value FROM history_cells WHERE row_key >= '4' AND row_key < '8'
+"""
+
+HISTORY_LOOKUP_SQL = """
+SELECT row_key, family, qualifier, arg_max(version_ms, version_ms) AS version_ms, arg_max(value, version_ms) AS value
+FROM history_cells WHERE row_key IN (SELECT row_key FROM history_edits)
+GROUP BY row_key, family, qualifier
+"""
+
+HISTORY_UPSERT_SQL = """
+WITH puts AS (SELECT row_key, family, qualifier, version_ms, arg_max(value, edit_id) AS value FROM history_edits
+              WHERE op = 'put' AND family IS NOT NULL AND qualifier IS NOT NULL
+              GROUP BY row_key, family, qualifier, version_ms)
+SELECT c.row_key, c.family, c.qualifier, c.version_ms, c.value FROM history_cells c
+WHERE NOT EXISTS (SELECT 1 FROM puts p WHERE p.row_key = c.row_key AND p.family = c.family
+                  AND p.qualifier = c.qualifier AND p.version_ms = c.version_ms)
+UNION ALL SELECT row_key, family, qualifier, version_ms, value FROM puts
+"""

@@ -94,9 +94,10 @@ def breaches(readings: DataFrame) -> DataFrame:
             .withColumn("level", gr.shifted_bands(F.col("value"), F.col("zero"))))
 
 
-def threshold_breach_readings(packets: DataFrame, changes: DataFrame) -> DataFrame:
+def threshold_breach_readings(packets: DataFrame, changes: DataFrame, dedup: bool = True) -> DataFrame:
+    """Bridge PV readings above level 0 under the configuration in force at ingest."""
     pv = packets.filter(F.col("data_type") == "PV")
-    r = bridge_readings_asof(pv, changes, [*KEY, "ingest_ms", "location"])
+    r = bridge_readings_asof(pv, changes, [*KEY, "ingest_ms", "location"], dedup)
     return breaches(r).filter(F.col("level") > 0)
 
 
@@ -353,3 +354,94 @@ def daily_health(packets: DataFrame, utc_offset_ms: int = DEFAULT_UTC_OFFSET_MS)
 def sensor_daily_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily data-health counts per sensor: packets, replays, readings, empty, late, early, skewed, NaN."""
     return daily_health(read_packets(spark, data_dir))
+
+
+# ------------------------------------------------------------------ reference SQL (DuckDB) for tests
+
+DEDUP_PACKETS_SQL = """
+SELECT topic, kafka_partition, kafka_offset, any_value(sensor_id) AS sensor_id, any_value(ingest_ms) AS ingest_ms,
+       any_value(time) AS time, CAST(any_value(len(entries)) AS INTEGER) AS n_entries, count(*) AS copies
+FROM packets GROUP BY topic, kafka_partition, kafka_offset
+"""
+
+RAW_READINGS_SQL = """
+WITH p AS (SELECT DISTINCT ON (topic, kafka_partition, kafka_offset) * FROM packets),
+r AS (SELECT p.*, unnest(generate_series(1, len(entries))) AS i FROM p WHERE len(entries) > 0)
+SELECT topic || '-DR' AS out_topic, sensor_id, topic, kafka_partition, kafka_offset, CAST(i - 1 AS INTEGER) AS pos,
+       location, terminal, sensor, sensor_type, data_type, monitoring, time AS rtime, entries[i].time AS time,
+       entries[i].level AS level, entries[i]."values" AS "values"
+FROM r
+"""
+
+CLOCK_SKEW_READINGS_SQL = """
+WITH p AS (SELECT DISTINCT ON (topic, kafka_partition, kafka_offset) * FROM packets),
+r AS (SELECT p.*, split_part(topic, '.', 2) AS domain, unnest(generate_series(1, len(entries))) AS i
+      FROM p WHERE len(entries) > 0),
+e AS (SELECT sensor_id, topic, kafka_partition, kafka_offset, CAST(i - 1 AS INTEGER) AS pos, domain,
+             entries[i].time AS time, ingest_ms FROM r)
+SELECT *, CASE WHEN domain IN ('bridge', 'water') THEN 'skew' ELSE 'future' END AS reason FROM e
+WHERE (domain IN ('bridge', 'water') AND abs(time - ingest_ms) > 600000)
+   OR (domain IN ('heat', 'drain') AND time > ingest_ms)
+"""
+
+THRESHOLD_BREACHES_SQL = """
+WITH ev AS (
+  SELECT change_id, node, changed_ms, op,
+         op IN ('added', 'updated') AND json_valid(json) AND json_type(json) = 'OBJECT'
+           AND json_type(json, '$.bridge_dynamic') = 'OBJECT' AS is_set,
+         json_extract(json, '$.bridge_dynamic') AS bd
+  FROM config_changes WHERE domain = 'bridge' AND node IS NOT NULL),
+rel AS (SELECT * FROM ev WHERE is_set OR op = 'removed'),
+iv AS (
+  SELECT node, change_id, is_set, changed_ms AS valid_from,
+         lead(changed_ms) OVER (PARTITION BY node ORDER BY change_id) AS valid_to,
+         CASE WHEN regexp_full_match(trim(json_extract_string(bd, '$.zero')), '[+-]?(\\d+\\.?\\d*|\\.\\d+)([eE][+-]?\\d+)?')
+              THEN TRY_CAST(trim(json_extract_string(bd, '$.zero')) AS DOUBLE) END AS zero,
+         CASE WHEN regexp_full_match(trim(json_extract_string(bd, '$.alarmFirstLevelUp')), '[+-]?(\\d+\\.?\\d*|\\.\\d+)([eE][+-]?\\d+)?')
+              THEN TRY_CAST(trim(json_extract_string(bd, '$.alarmFirstLevelUp')) AS DOUBLE) END AS u1,
+         CASE WHEN regexp_full_match(trim(json_extract_string(bd, '$.alarmFirstLevelDown')), '[+-]?(\\d+\\.?\\d*|\\.\\d+)([eE][+-]?\\d+)?')
+              THEN TRY_CAST(trim(json_extract_string(bd, '$.alarmFirstLevelDown')) AS DOUBLE) END AS d1,
+         CASE WHEN regexp_full_match(trim(json_extract_string(bd, '$.alarmSecondLevelUp')), '[+-]?(\\d+\\.?\\d*|\\.\\d+)([eE][+-]?\\d+)?')
+              THEN TRY_CAST(trim(json_extract_string(bd, '$.alarmSecondLevelUp')) AS DOUBLE) END AS u2,
+         CASE WHEN regexp_full_match(trim(json_extract_string(bd, '$.alarmSecondLevelDown')), '[+-]?(\\d+\\.?\\d*|\\.\\d+)([eE][+-]?\\d+)?')
+              THEN TRY_CAST(trim(json_extract_string(bd, '$.alarmSecondLevelDown')) AS DOUBLE) END AS d2,
+         CASE WHEN regexp_full_match(trim(json_extract_string(bd, '$.alarmThirdLevelUp')), '[+-]?(\\d+\\.?\\d*|\\.\\d+)([eE][+-]?\\d+)?')
+              THEN TRY_CAST(trim(json_extract_string(bd, '$.alarmThirdLevelUp')) AS DOUBLE) END AS u3,
+         CASE WHEN regexp_full_match(trim(json_extract_string(bd, '$.alarmThirdLevelDown')), '[+-]?(\\d+\\.?\\d*|\\.\\d+)([eE][+-]?\\d+)?')
+              THEN TRY_CAST(trim(json_extract_string(bd, '$.alarmThirdLevelDown')) AS DOUBLE) END AS d3
+  FROM rel),
+p AS (SELECT DISTINCT ON (topic, kafka_partition, kafka_offset) * FROM packets
+      WHERE starts_with(topic, 'tlm.bridge') AND data_type = 'PV'),
+pc AS (SELECT p.*, iv.zero, iv.u1, iv.d1, iv.u2, iv.d2, iv.u3, iv.d3 FROM p JOIN iv
+       ON iv.node = p.sensor_id AND iv.is_set AND iv.valid_from <= p.ingest_ms
+      AND (iv.valid_to IS NULL OR p.ingest_ms < iv.valid_to)),
+r AS (SELECT pc.*, unnest(generate_series(1, len(entries))) AS i FROM pc WHERE len(entries) > 0),
+v AS (SELECT sensor_id, topic, kafka_partition, kafka_offset, CAST(i - 1 AS INTEGER) AS pos, location,
+             time AS rtime, entries[i].time AS t, coalesce(zero, 0) AS z,
+             CAST(CAST(entries[i]."values"[1] AS FLOAT) - CAST(coalesce(zero, 0) AS FLOAT) AS FLOAT) AS value,
+             u1, d1, u2, d2, u3, d3 FROM r),
+g AS (SELECT *, CASE
+    WHEN NOT isnan(value) AND (value > u1 - z OR value < d1 - z) THEN 1
+    WHEN NOT isnan(value) AND ((value > u2 - z AND value < u1 - z) OR (value > d1 - z AND value < d2 - z)) THEN 2
+    WHEN NOT isnan(value) AND ((value > u3 - z AND value < u2 - z) OR (value > d2 - z AND value < d3 - z)) THEN 3
+    ELSE 0 END AS level FROM v)
+SELECT sensor_id, topic, kafka_partition, kafka_offset, pos, location, rtime, t AS time, value, level
+FROM g WHERE level > 0
+"""
+
+SENSOR_DAILY_HEALTH_SQL = """
+WITH c AS (SELECT sensor_id, topic, kafka_partition, kafka_offset, count(*) AS copies, any_value(time) AS time,
+                  any_value(ingest_ms) AS ingest_ms, any_value(entries) AS entries
+           FROM packets GROUP BY ALL),
+x AS (SELECT *, CAST(to_timestamp(floor((time + 28800000) / 1000)) AS DATE) AS day, len(entries) AS n,
+             list_max(list_transform(entries, lambda e: e.time)) AS last,
+             len(list_filter(entries, lambda e: abs(e.time - ingest_ms) > 600000)) AS skewed,
+             len(list_filter(entries, lambda e: list_bool_or(list_transform(e."values", lambda v: isnan(v))))) AS nans
+      FROM c)
+SELECT sensor_id, day, count(*) AS packets, sum(copies) - count(*) AS replays, sum(n) AS readings,
+       count(*) FILTER (WHERE n = 0) AS empty_packets,
+       count(*) FILTER (WHERE time - last > 10000) AS late_packets,
+       count(*) FILTER (WHERE time - last < -5000) AS early_packets,
+       sum(skewed) AS skewed_readings, sum(nans) AS nan_readings
+FROM x GROUP BY sensor_id, day
+"""
