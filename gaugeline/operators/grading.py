@@ -25,15 +25,19 @@ def outer_bands(v: Column, u1: Column, d1: Column, u2: Column, d2: Column, u3: C
     instead of between bands.
     """
     if closed:
-        def between(lo, hi):
-            return gt(v, lo) & (lt(v, hi) | (v == hi))
-        lvl1 = gt(v, u1) | (v == u1) | lt(v, d1) | (v == d1)
+        def ge(x, t):
+            return gt(x, t) | F.coalesce(x == t, F.lit(False))
+
+        def le(x, t):
+            return lt(x, t) | F.coalesce(x == t, F.lit(False))
+        # Reaching a threshold enters its band; the chain tests the outer bands first.
+        lvl1 = ge(v, u1) | le(v, d1)
+        lvl2 = ge(v, u2) | le(v, d2)
+        lvl3 = ge(v, u3) | le(v, d3)
     else:
-        def between(lo, hi):
-            return gt(v, lo) & lt(v, hi)
         lvl1 = gt(v, u1) | lt(v, d1)
-    lvl2 = between(u2, u1) | (gt(v, d1) & lt(v, d2))
-    lvl3 = between(u3, u2) | (gt(v, d2) & lt(v, d3))
+        lvl2 = (gt(v, u2) & lt(v, u1)) | (gt(v, d1) & lt(v, d2))
+        lvl3 = (gt(v, u3) & lt(v, u2)) | (gt(v, d2) & lt(v, d3))
     return (F.when(F.coalesce(lvl1, F.lit(False)), 1)
             .when(F.coalesce(lvl2, F.lit(False)), 2)
             .when(F.coalesce(lvl3, F.lit(False)), 3)
