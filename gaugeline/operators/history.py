@@ -87,24 +87,28 @@ def delete(cells: DataFrame, edits: DataFrame) -> DataFrame:
     return untouched.unionByName(survivors.select(*STORE_COLUMNS))
 
 
-def _replay_cell(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Replays one cell's events in edit order: init and put add a version, del drops the newest, wipe clears."""
-    versions: dict[int, str] = {}
-    for ev in pdf.sort_values(["seq"], kind="stable").itertuples(index=False):
-        if ev.kind in ("init", "put"):
-            versions[int(ev.version_ms)] = ev.value
-        elif ev.kind == "del":
-            if versions:
-                versions.pop(max(versions))
-        else:
-            versions.clear()
-    first = pdf.iloc[0]
-    n = len(versions)
-    return pd.DataFrame({"row_key": pd.Series([first.row_key] * n, dtype=object),
-                         "family": pd.Series([first.family] * n, dtype=object),
-                         "qualifier": pd.Series([first.qualifier] * n, dtype=object),
-                         "version_ms": pd.Series(list(versions), dtype="int64"),
-                         "value": pd.Series(list(versions.values()), dtype=object)})
+def _replay_row(pdf: pd.DataFrame) -> pd.DataFrame:
+    """Replays one row key's events cell by cell in edit order: init and put add a version, del drops the
+    cell's newest version, wipe clears the cell."""
+    out = []
+    for (fam, qual), cell in pdf.groupby(["family", "qualifier"], sort=False):
+        versions: dict[int, str] = {}
+        for kind, ver, value in cell.sort_values("seq", kind="stable")[["kind", "version_ms", "value"]].itertuples(
+                index=False, name=None):
+            if kind in ("init", "put"):
+                versions[int(ver)] = value
+            elif kind == "del":
+                if versions:
+                    versions.pop(max(versions))
+            else:
+                versions.clear()
+        out.extend((fam, qual, v, x) for v, x in versions.items())
+    key = pdf["row_key"].iloc[0]
+    return pd.DataFrame({"row_key": pd.Series([key] * len(out), dtype=object),
+                         "family": pd.Series([o[0] for o in out], dtype=object),
+                         "qualifier": pd.Series([o[1] for o in out], dtype=object),
+                         "version_ms": pd.Series([o[2] for o in out], dtype="int64"),
+                         "value": pd.Series([o[3] for o in out], dtype=object)})
 
 
 def compact(cells: DataFrame, edits: DataFrame) -> DataFrame:
@@ -112,8 +116,8 @@ def compact(cells: DataFrame, edits: DataFrame) -> DataFrame:
 
     Cells no edit touches are kept by an anti-join.  The events of each
     touched cell (its versions, puts, cell deletes, and the family and row
-    deletes that reach it) are replayed per cell; a cell's events are its own
-    versions and edits, so the groups stay small.
+    deletes that reach it) are replayed in edit order, one row key per group;
+    a row key holds a handful of cells, so the groups stay small.
     """
     store = cells.select(*STORE_COLUMNS)
     puts = edits.filter((F.col("op") == "put") & F.col("family").isNotNull() & F.col("qualifier").isNotNull())
@@ -135,5 +139,5 @@ def compact(cells: DataFrame, edits: DataFrame) -> DataFrame:
     untouched = store.join(touched, CELL, "left_anti")
     init = store.join(touched, CELL, "left_semi").select(*CELL, F.lit(-1).cast("bigint").alias("seq"),
                                                           F.lit("init").alias("kind"), "version_ms", "value")
-    replayed = init.unionByName(events).groupBy(*CELL).applyInPandas(_replay_cell, STORE_SCHEMA)
+    replayed = init.unionByName(events).groupBy("row_key").applyInPandas(_replay_row, STORE_SCHEMA)
     return untouched.unionByName(replayed)

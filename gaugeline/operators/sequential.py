@@ -104,29 +104,62 @@ def hold_despike(batches: Iterator[pd.DataFrame], hold_ms: int = HOLD_MS, flush_
     names = [c.split()[0] for c in HOLD_SCHEMA.split(", ")]
     key, buf, deadline, seq = None, [], None, 0
     for pdf in batches:
-        out = []
+        n = len(pdf)
         cols = [pdf[c].to_numpy() for c in HOLD_INPUT]
-        for r in zip(*cols):
-            if r[0] != key:
+        sid, v = cols[0], cols[9].astype(np.float64)
+        lo, hi = cols[10].astype(np.float64), cols[11].astype(np.float64)
+        with np.errstate(invalid="ignore"):
+            direct = np.isnan(lo) | np.isnan(hi) | ((lo < v) & (v < hi))
+        change = np.ones(n, dtype=bool)
+        change[1:] = sid[1:] != sid[:-1]
+        # Rows where an idle sensor cannot simply emit: out of band, or a new sensor starts.
+        stops = np.flatnonzero(~direct | change)
+        parts, out = [], []
+        i = 0
+        while i < n:
+            if sid[i] != key:
                 if flush_open and buf:
                     out.extend(_row(b, b[9], False, buf[-1], seq) for b in buf)
                     seq += 1
-                key, buf, deadline = r[0], [], None
+                key, buf, deadline = sid[i], [], None
+            if deadline is None and direct[i]:
+                k = np.searchsorted(stops, i, side="right")
+                j = int(stops[k]) if k < len(stops) else n
+                parts.append(_bulk(cols, i, j, seq))
+                seq += j - i
+                i = j
+                continue
+            r = tuple(c[i] for c in cols)
             was_open = deadline is not None
             emitted, buf, deadline = hold_step(r, buf, deadline, hold_ms, both_bounds_on_last)
             if emitted:
-                out.extend(_row(b, v, ok, e, seq) for b, v, e, ok in emitted)
+                out.extend(_row(b, x, ok, e, seq) for b, x, e, ok in emitted)
                 seq += 1
             if was_open and deadline is None and reprocess_closer:
                 emitted, buf, deadline = hold_step(r, buf, deadline, hold_ms, both_bounds_on_last)
                 if emitted:
-                    out.extend(_row(b, v, ok, e, seq) for b, v, e, ok in emitted)
+                    out.extend(_row(b, x, ok, e, seq) for b, x, e, ok in emitted)
                     seq += 1
-        yield pd.DataFrame(out, columns=names)
+            i += 1
+        parts.append(pd.DataFrame(out, columns=names))
+        yield pd.concat(parts, ignore_index=True) if len(parts) > 1 else parts[0]
     if flush_open and buf:
         yield pd.DataFrame([_row(b, b[9], False, buf[-1], seq) for b in buf], columns=names)
 
 
+def _bulk(cols: list, i: int, j: int, seq: int) -> pd.DataFrame:
+    """Rows ``i`` to ``j`` emitted as they are, each under its own packet (the idle in-band path)."""
+    s = slice(i, j)
+    return pd.DataFrame({
+        "sensor_id": cols[0][s], "topic": cols[1][s], "kafka_partition": cols[2][s].astype(np.int64),
+        "kafka_offset": cols[3][s].astype(np.int64), "pos": cols[4][s].astype(np.int64),
+        "time": cols[7][s].astype(np.int64), "level": cols[8][s].astype(np.int64),
+        "value": cols[9][s].astype(np.float32), "repaired": np.zeros(j - i, dtype=bool),
+        "emit_topic": cols[1][s], "emit_partition": cols[2][s].astype(np.int64),
+        "emit_offset": cols[3][s].astype(np.int64), "emit_rtime": cols[6][s].astype(np.int64),
+        "emit_ingest_ms": cols[5][s].astype(np.int64), "emit_seq": np.arange(seq, seq + j - i, dtype=np.int64)})
+
+
 def outer_level(v: float, u1, d1, u2, d2, u3, d3) -> int:
     """Outer-band level of one value; comparisons with a missing threshold or NaN are false."""
     def gt(x, t):
