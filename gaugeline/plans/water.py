@@ -38,12 +38,17 @@ def water_readings(packets: DataFrame, changes: DataFrame, partitions: int | Non
     r = unpack(p, [*KEY, "ingest_ms", *WATER_FIELDS, "rules", "status", "location"])
     v = first_value()
     limits = F.col("burr_min").isNotNull() & F.col("burr_max").isNotNull()
-    return (r.withColumn("v", v)
-            .withColumn("has_values", F.size("values") > 0)
-            .withColumn("rejected", F.col("has_values") & out_of_range(v))
-            .withColumn("eligible", F.col("has_values") & limits & ~F.col("rejected"))
-            .withColumn("unlimited", F.col("has_values") & ~limits)
-            .withColumn("alarms", F.col("status").isNull() | F.col("status").isin("3", "2")))
+    # The entry two positions earlier in the same packet, which trend and step alarms name.
+    wp = Window.partitionBy("sensor_id", *COORDINATES).orderBy("pos")
+    r = (r.withColumn("v", v)
+         .withColumn("has_values", F.size("values") > 0)
+         .withColumn("rejected", F.col("has_values") & out_of_range(v))
+         .withColumn("eligible", F.col("has_values") & limits & ~F.col("rejected"))
+         .withColumn("unlimited", F.col("has_values") & ~limits)
+         .withColumn("alarms", F.col("status").isNull() | F.col("status").isin("3", "2")))
+    return (r.withColumn("prev2_time", F.lag("time", 2).over(wp))
+            .withColumn("prev2_values", F.lag("values", 2).over(wp))
+            .withColumn("prev2_level", F.lag(F.when(F.col("rejected"), 9).otherwise(F.col("level")), 2).over(wp)))
 
 
 def _le(x: Column, d: Column) -> Column:
@@ -85,7 +90,8 @@ def three_point(readings: DataFrame, keep_b_time: bool = False) -> DataFrame:
                        .when(F.col("case") == 2, mid).otherwise(F.array(a))))
     passed = readings.filter("unlimited").withColumn("case", F.lit(0)).withColumn(
         "out_time", F.col("time")).withColumn("out_level", F.col("level")).withColumn("out_values", F.col("values"))
-    cols = [*KEY, "pos", "ingest_ms", "case", "out_time", "out_level", "out_values", "rules", "alarms"]
+    cols = [*KEY, "pos", "ingest_ms", "case", "out_time", "out_level", "out_values", "rules", "alarms",
+            "prev2_time", "prev2_values", "prev2_level"]
     return out.select(*cols).unionByName(passed.select(*cols))
 
 
@@ -109,19 +115,19 @@ def run_alarms(despiked: DataFrame, readings: DataFrame, case: int, run_length:
 
     The alarm names the packet's entry two positions before the triggering
     reading (rejected readings included), with its level as sent or 9 when
-    rejected.  Counting uses a window by sensor and packet, which reuses the
-    sensor partitioning.
+    rejected; that entry is carried on each reading by a lag over the packet.
+    Counting uses a window by sensor and packet, which reuses the sensor
+    partitioning.
     """
     w = Window.partitionBy("sensor_id", *COORDINATES).orderBy("pos")
     s = despiked.filter(F.col("case") > 0)
     s = s.withColumn("_run", F.sum(F.when(F.col("case") != case, 1).otherwise(0)).over(w))
     wr = Window.partitionBy("sensor_id", *COORDINATES, "_run").orderBy("pos")
     s = s.withColumn("_k", F.sum(F.when(F.col("case") == case, 1).otherwise(0)).over(wr))
-    trig = (s.filter((F.col("case") == case) & (F.col("_k") % run_length == 0) & (F.col("pos") >= 2))
-            .select(*KEY, F.col("pos").alias("trigger_pos"), (F.col("pos") - 2).alias("pos")))
-    target = readings.select(*KEY, "pos", "time", "values", "alarms",
-                             F.when(F.col("rejected"), 9).otherwise(F.col("level")).alias("level"))
-    return trig.join(target, [*KEY, "pos"]).withColumn("kind", F.lit(kind))
+    return (s.filter((F.col("case") == case) & (F.col("_k") % run_length == 0) & (F.col("pos") >= 2))
+            .select(*KEY, F.col("pos").alias("trigger_pos"), (F.col("pos") - 2).alias("pos"),
+                    F.col("prev2_time").alias("time"), F.col("prev2_values").alias("values"),
+                    F.col("prev2_level").alias("level"), "alarms", F.lit(kind).alias("kind")))
 
 
 def trend_alarms_of(packets: DataFrame, changes: DataFrame, run_length: int = TREND_RUN) -> DataFrame:
