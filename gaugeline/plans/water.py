@@ -27,34 +27,48 @@ DESPIKE_COLUMNS = [*KEY, "pos", "case", "time", "level", "values"]
 ALARM_COLUMNS = [*KEY, "pos", "trigger_pos", "time", "level", "values"]
 
 
-def water_readings(packets: DataFrame, changes: DataFrame, partitions: int | None = None) -> DataFrame:
-    """Distinct water readings (partitioned by sensor) with limits, rules, status and reject flags."""
-    p = sensor_partitioned(packets, partitions)
+def water_readings(packets: DataFrame, changes: DataFrame, partitions: int | None = None,
+                   dedup: bool = True) -> DataFrame:
+    """Distinct water readings (partitioned by sensor) with limits, rules, status and reject flags.
+
+    Each reading also carries the entry two positions earlier in its packet
+    (``prev2_*``), which trend and step alarms name; it is read from the
+    packet's entry array, so no window over the packet is needed.
+    """
+    p = sensor_partitioned(packets, partitions) if dedup else packets
     p = cfg.attach_asof(p, cfg.validity(cfg.water_events(changes)), "sensor_id", "ingest_ms", WATER_FIELDS,
                         change_id_as="water_change_id")
     p = cfg.attach_asof(p, cfg.validity(cfg.schedule_events(changes)), "sensor_id", "ingest_ms", ["rules"],
                         change_id_as="rules_change_id")
     p = cfg.attach_status(p, changes)
+    limits = F.col("burr_min").isNotNull() & F.col("burr_max").isNotNull()
+    p = p.withColumn("entries", F.transform("entries", lambda e, i: F.struct(
+        e["time"].alias("time"), e["level"].alias("level"), e["values"].alias("values"),
+        F.get(F.col("entries"), i - 2).alias("prev2"))))
     r = unpack(p, [*KEY, "ingest_ms", *WATER_FIELDS, "rules", "status", "location"])
     v = first_value()
-    limits = F.col("burr_min").isNotNull() & F.col("burr_max").isNotNull()
-    # The entry two positions earlier in the same packet, which trend and step alarms name.
-    wp = Window.partitionBy("sensor_id", *COORDINATES).orderBy("pos")
-    r = (r.withColumn("v", v)
-         .withColumn("has_values", F.size("values") > 0)
-         .withColumn("rejected", F.col("has_values") & out_of_range(v))
-         .withColumn("eligible", F.col("has_values") & limits & ~F.col("rejected"))
-         .withColumn("unlimited", F.col("has_values") & ~limits)
-         .withColumn("alarms", F.col("status").isNull() | F.col("status").isin("3", "2")))
-    return (r.withColumn("prev2_time", F.lag("time", 2).over(wp))
-            .withColumn("prev2_values", F.lag("values", 2).over(wp))
-            .withColumn("prev2_level", F.lag(F.when(F.col("rejected"), 9).otherwise(F.col("level")), 2).over(wp)))
+    return (r.withColumn("v", v)
+            .withColumn("has_values", F.size("values") > 0)
+            .withColumn("rejected", F.col("has_values") & out_of_range(v))
+            .withColumn("eligible", F.col("has_values") & limits & ~F.col("rejected"))
+            .withColumn("unlimited", F.col("has_values") & ~limits)
+            .withColumn("alarms", F.col("status").isNull() | F.col("status").isin("3", "2"))
+            .withColumn("prev2_time", F.col("prev2.time"))
+            .withColumn("prev2_values", F.col("prev2.values"))
+            .withColumn("prev2_level", F.when((F.size("prev2.values") > 0) & out_of_range(F.get("prev2.values", 0)), 9)
+                        .otherwise(F.col("prev2.level")))
+            .drop("prev2"))
 
 
 def _le(x: Column, d: Column) -> Column:
     return F.coalesce((x <= d) & ~F.isnan(x), F.lit(False))
 
 
+def _ge0(x: Column) -> Column:
+    # Spark orders NaN above every number; a NaN product is not a trend.
+    return F.coalesce((x >= 0) & ~F.isnan(x), F.lit(False))
+
+
 def three_point(readings: DataFrame, keep_b_time: bool = False) -> DataFrame:
     """Five-case three-point test of each eligible reading ``e`` against the three before it.
 
@@ -77,7 +91,7 @@ def three_point(readings: DataFrame, keep_b_time: bool = False) -> DataFrame:
     case = (F.when(_le(F.abs((b - a).cast("float")), d), 1)
             .when(_le(F.abs((c - a).cast("float")), d), 2)
             .when(_le(F.abs((c - b).cast("float")), d), 3)
-            .when(F.coalesce(((b - a).cast("float") * (c - b).cast("float")).cast("float") >= 0, F.lit(False)), 4)
+            .when(_ge0(((b - a).cast("float") * (c - b).cast("float")).cast("float")), 4)
             .otherwise(5))
     mid = F.array((((a + c).cast("float")) / 2).cast("float"))
     repair_time = F.col("_b_time") if keep_b_time else F.col("time")

@@ -56,9 +56,11 @@ def unpack(packets: DataFrame, keep: list[str] | None = None) -> DataFrame:
     ``rtime`` is the packet's receive time.  Packets without entries give no readings.
     """
     keep = [c for c in (keep if keep is not None else packets.columns) if c not in ("entries", "time")]
+    extra = [f for f in packets.schema["entries"].dataType.elementType.fieldNames()
+             if f not in ("time", "level", "values")]
     return (packets.select(*keep, F.col("time").alias("rtime"), F.posexplode("entries").alias("pos", "e"))
             .select(*keep, "rtime", "pos", F.col("e.time").alias("time"), F.col("e.level").alias("level"),
-                    F.col("e.values").alias("values")))
+                    F.col("e.values").alias("values"), *[F.col(f"e.{f}").alias(f) for f in extra]))
 
 
 def with_domain(df: DataFrame) -> DataFrame:
