@@ -9,11 +9,12 @@ ones go through the tokenizer.
 from __future__ import annotations
 
 import os
+from unicodedata import is_normalized
 
 import numpy as np
 from tokenizers import Tokenizer
 
-from gaugeline.llm.words import hash_spans, spans_of
+from gaugeline.llm.words import FOLD, distinct, hash_spans, spans_of
 
 SLOTS = 1 << 21
 ROOM = 1 << 23
@@ -37,8 +38,30 @@ class WordEncoder:
         self.blank, self.letter = blank, letter
         self.mark = ~(blank | letter) & (np.arange(256) > 32) & (np.arange(256) < 127)
         self.mark[48:58] = False
+        # Byte-level vocabularies write each byte as a character: itself where it prints, else one from 256 on.
+        prints = [b for b in range(256) if 33 <= b <= 126 or 161 <= b <= 172 or b >= 174]
+        hidden = [b for b in range(256) if b not in prints]
+        self.letters = {b: 256 + k for k, b in enumerate(hidden)}
+        self.direct = True
+        self.direct = all(self._ids([w.encode()])[0] == self.tokenizer.encode(w, add_special_tokens=False).ids
+                          for w in ("the", "quickly", "straße", "año", "où", "жизнь", "東京"))
         self._clear()
 
+    def _ids(self, words: list[bytes]) -> list[list[int]]:
+        """Ids of words.  One of lower-case letters only needs no splitting and goes straight to the merges."""
+        out: list[list[int]] = [[]] * len(words)
+        others = []
+        for i, raw in enumerate(words):
+            word = raw.decode("utf-8", "replace")
+            if self.direct and word.isalpha() and (word.isascii() or word == word.lower() and is_normalized("NFC", word)):
+                spelt = word if word.isascii() else raw.decode("latin-1").translate(self.letters)
+                out[i] = [t.id for t in self.tokenizer.model.tokenize(spelt)]
+            else:
+                others.append((i, word))
+        for (i, _), e in zip(others, self.tokenizer.encode_batch_fast([w for _, w in others], add_special_tokens=False)):
+            out[i] = e.ids
+        return out
+
     def _clear(self) -> None:
         self.keys = np.zeros(SLOTS, np.uint64)
         self.at = np.zeros(SLOTS, np.int32)
@@ -58,14 +81,14 @@ class WordEncoder:
         """All ids of the rows, their number for each row, and the numbers of the words with the row of each."""
         starts, ends = self._spans(data, offsets)
         hashes = hash_spans(data, starts, ends)
-        distinct, first, number = np.unique(hashes, return_index=True, return_inverse=True)
-        slot = (distinct >> np.uint64(43)).astype(np.int64)
-        new = np.flatnonzero((self.keys[slot] != distinct) | (self.size[slot] == 0))
+        keys, first, number = distinct(hashes)
+        slot = (keys >> np.uint64(43)).astype(np.int64)
+        new = np.flatnonzero((self.keys[slot] != keys) | (self.size[slot] == 0))
         at, size = self.at[slot], self.size[slot]
         store = self.store
         if len(new):
-            words = [data[a:b].tobytes().decode("utf-8", "replace") for a, b in zip(starts[first[new]], ends[first[new]])]
-            ids = [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+            text = FOLD[data].tobytes()
+            ids = self._ids([text[a:b] for a, b in zip(starts[first[new]].tolist(), ends[first[new]].tolist())])
             own = np.fromiter(map(len, ids), np.int32, len(ids))
             flat = np.fromiter((x for word in ids for x in word), np.uint32, int(own.sum()))
             if self.end + len(flat) > ROOM:
@@ -75,7 +98,7 @@ class WordEncoder:
             else:
                 store[self.end:self.end + len(flat)] = flat
                 at[new], size[new] = self.end + np.cumsum(own) - own, own
-                self.keys[slot[new]], self.at[slot[new]], self.size[slot[new]] = distinct[new], at[new], own
+                self.keys[slot[new]], self.at[slot[new]], self.size[slot[new]] = keys[new], at[new], own
                 self.end += len(flat)
         sizes = size[number].astype(np.int64)
         until = np.cumsum(sizes)

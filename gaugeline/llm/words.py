@@ -157,6 +157,26 @@ def hash_words(data: np.ndarray, offsets: np.ndarray) -> Words:
     return Words(hash_spans(data, starts, ends), starts, ends, counts)
 
 
+def distinct(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct hashes, the index of the first of each, and the number of each hash among them.
+
+    Sorting the upper bits together with the index is several times faster than
+    an index sort; should two hashes differ in their lower bits only, the plain way is taken.
+    """
+    low = np.uint64((1 << 20) - 1)
+    if 0 < len(hashes) < 1 << 20:
+        packed = (hashes & ~low) | np.arange(len(hashes), dtype=np.uint64)
+        packed.sort()
+        order = (packed & low).astype(np.int64)
+        ordered = hashes[order]
+        new = np.concatenate(([True], ordered[1:] != ordered[:-1]))
+        if not (new[1:] & (packed[1:] & ~low == packed[:-1] & ~low)).any():
+            number = np.empty(len(hashes), np.int64)
+            number[order] = np.cumsum(new) - 1
+            return ordered[new], order[new], number
+    return np.unique(hashes, return_index=True, return_inverse=True)
+
+
 def hash_word(word: str) -> int:
     """The hash that ``hash_words`` gives to this single word."""
     raw = np.frombuffer(word.encode(), np.uint8)
