@@ -23,7 +23,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaugeline.llm.words import Words, hash_words, shingles, text_blocks
+from gaugeline.llm.words import Words, hash_words, ranges, shingles, text_blocks
 
 K1, B = 1.2, 0.75
 #: Share of an item's own BM25 weight that a passage must reach.
@@ -32,8 +32,10 @@ LEAST_SCORE = 0.7
 OVERLAP = 0.8
 WIDTH = 5
 #: Items of one block, and of one index; more items make more indexes.
-BLOCK, ITEMS = 16, 20_000
+BLOCK, ITEMS = 8, 20_000
 SHORTEST = 64
+#: Share of the threshold that words which many items have may reach together before they count in the first bound.
+COMMON = 0.7
 FOUND = "item_id long, score double, question_overlap double, answer_overlap double"
 
 
@@ -70,7 +72,7 @@ class ItemIndex:
         owed, self.telling = np.zeros(len(ids)), np.ones(count, bool)
         for w in np.argsort(-holding, kind="stable"):
             own = slice(self.at[w], self.at[w + 1])
-            if (owed[item[own]] + weight[own]).max() > LEAST_SCORE / 2:
+            if (owed[item[own]] + weight[own]).max() > LEAST_SCORE * COMMON:
                 break
             owed[item[own]] += weight[own]
             self.telling[w] = False
@@ -98,7 +100,7 @@ class ItemIndex:
         return np.unique(at[self.words[at] == hashes])
 
     def passages(self, found: Words) -> Iterator[tuple[int, int, int]]:
-        """(row, first word, end word) of the passages that the first bound leaves; passages overlap by half."""
+        """(row, first word, end word) of the passages that both bounds leave; passages overlap by half."""
         hits = np.flatnonzero(self.maybe[(found.hashes >> np.uint64(44)).astype(np.int64)])
         at = np.minimum(np.searchsorted(self.words, found.hashes[hits]), len(self.words) - 1)
         sure = (self.words[at] == found.hashes[hits]) & self.telling[at]
@@ -107,30 +109,33 @@ class ItemIndex:
             return
         half = self.size // 2
         row = np.searchsorted(found.firsts, hits, "right") - 1
-        step = (hits - found.firsts[row]) // half
-        # A word lies in the passage that begins at its half and in the one before.
-        sums: dict[tuple[int, int], float] = {}
-        keys = row * (len(found.hashes) // half + 2) + step
-        each, where = np.unique(keys, return_index=True)
-        for r, s, bound in zip(row[where].tolist(), step[where].tolist(), np.add.reduceat(self.most[at], where).tolist()):
-            for k in (s - 1, s) if s else (s,):
-                sums[r, k] = sums.get((r, k), 0.0) + bound
-        for (r, k), bound in sums.items():
-            if bound + self.owed >= LEAST_SCORE:
-                first = int(found.firsts[r]) + k * half
-                yield r, first, min(first + self.size, int(found.firsts[r + 1]))
+        # A passage is two cells of half its size: its own and the next one.
+        steps = len(found.hashes) // half + 3
+        cell = row * steps + (hits - found.firsts[row]) // half + 1
+        cell, at = np.divmod(np.unique(cell * len(self.words) + at), len(self.words))
+        cells, number = np.unique(cell, return_inverse=True)
+        begin = np.union1d(cells, cells[cells % steps > 1] - 1)
+        own, after = np.searchsorted(cells, begin), np.searchsorted(cells, begin + 1)
+        has_own, has_after = np.isin(begin, cells), np.isin(begin + 1, cells)
+
+        def bounds(of_cells: np.ndarray) -> np.ndarray:
+            padded = np.concatenate((of_cells, np.zeros((1, of_cells.shape[1]))))
+            return padded[np.where(has_own, own, -1)] + padded[np.where(has_after, after, -1)]
+
+        live = bounds(np.bincount(number, self.most[at], len(cells))[:, None])[:, 0] + self.owed >= LEAST_SCORE
+        blocks = len(self.block_owed)
+        spots = ranges(self.block_at[at], self.block_at[at + 1])
+        number = np.repeat(number, self.block_at[at + 1] - self.block_at[at])
+        of_blocks = np.bincount(number * blocks + self.block_of[spots], self.block_most[spots], len(cells) * blocks)
+        live &= (bounds(of_blocks.reshape(-1, blocks)) + self.block_owed >= LEAST_SCORE).any(axis=1)
+        for r, k in zip(*(x.tolist() for x in np.divmod(begin[live], steps))):
+            first = int(found.firsts[r]) + (k - 1) * half
+            yield r, first, min(first + self.size, int(found.firsts[r + 1]))
 
     def retrieve(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """All items at or above the threshold for a passage's words, and their scores."""
         words = self.numbers(hashes)
-        telling = words[self.telling[words]]
-        spots = np.concatenate([np.arange(self.block_at[w], self.block_at[w + 1]) for w in telling])
-        bound = np.bincount(self.block_of[spots], self.block_most[spots], len(self.block_owed)) + self.block_owed
-        live = bound >= LEAST_SCORE
-        if not live.any():
-            return np.zeros(0, np.int64), np.zeros(0)
-        spots = np.concatenate([np.arange(self.at[w], self.at[w + 1]) for w in words])
-        spots = spots[live[self.item[spots] // BLOCK]]
+        spots = ranges(self.at[words], self.at[words + 1])
         scores = np.bincount(self.item[spots], self.weight[spots], len(self.ids))
         items = np.flatnonzero(scores >= LEAST_SCORE - 1e-9)
         return items, scores[items]

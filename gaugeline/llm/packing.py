@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugeline.llm.tokens import encoder, tokenizer_text
-from gaugeline.llm.words import text_blocks
+from gaugeline.llm.words import ranges, text_blocks
 
 WINDOW = 4096
 SHARD_BYTES = 4 << 20
@@ -31,12 +31,6 @@ K1, B = 1.2, 0.75
 PIECES = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long")
 
 
-def _ranges(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """All numbers of several ranges in a row."""
-    sizes = ends - starts
-    return np.repeat(starts - (np.cumsum(sizes) - sizes), sizes) + np.arange(sizes.sum())
-
-
 class ShardIndex:
     """Inverted index of a shard's words with BM25 weights; ``words`` and ``rows`` name each occurrence."""
 
@@ -60,7 +54,7 @@ class ShardIndex:
         words = self.row_words[own]
         if len(words) > QUERY_WORDS:
             words = words[np.argpartition(-self.row_weights[own], QUERY_WORDS)[:QUERY_WORDS]]
-        hits = _ranges(self.word_at[words], self.word_at[words + 1])
+        hits = ranges(self.word_at[words], self.word_at[words + 1])
         scores = np.bincount(self.posting_rows[hits], self.posting_weights[hits], self.documents)
         scores[used] = 0
         best = np.argpartition(-scores, wanted)[:wanted] if len(scores) > wanted else np.arange(len(scores))

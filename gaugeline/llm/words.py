@@ -177,6 +177,12 @@ def distinct(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return np.unique(hashes, return_index=True, return_inverse=True)
 
 
+def ranges(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """All numbers of several ranges in a row."""
+    sizes = ends - starts
+    return np.repeat(starts - (np.cumsum(sizes) - sizes), sizes) + np.arange(sizes.sum())
+
+
 def hash_word(word: str) -> int:
     """The hash that ``hash_words`` gives to this single word."""
     raw = np.frombuffer(word.encode(), np.uint8)
@@ -195,5 +201,6 @@ def shingles(words: Words, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarr
     room = np.repeat(np.minimum(words.counts, width), counts)
     out = np.zeros(len(first), np.uint64)
     for k in range(width):
-        out = out * np.uint64(_ODD) + np.where(room > k, padded[first + k], np.uint64(0))
+        longer = out * np.uint64(_ODD) + padded[first + k]
+        out = np.where(room > k, longer, out)
     return mix(out), first, counts
