@@ -261,6 +261,13 @@ def near_duplicate_classes(spark: SparkSession, docs: DataFrame, similarity: flo
     return signed.select("doc_id", "text_key").join(classes, "text_key").select("doc_id", "class_id", "copies", "links").union(alone)
 
 
+def first_of_each_class(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """The documents without their near duplicates: of each class the one with the smallest doc_id, once."""
+    classes = near_duplicate_classes(spark, docs)
+    kept = stored(spark, classes.where("doc_id = class_id").select("doc_id").distinct(), "kept")
+    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+
+
 def document_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The near-duplicate class of every document."""
     return near_duplicate_classes(spark, spark.read.parquet(os.path.join(data_dir, "documents.parquet")))

@@ -201,7 +201,9 @@ def train_toxicity_net(texts: list[str], toxic: list[int], steps: int = 400, see
         adam.rate = 0.01 * (1 - step / steps) + 0.0005
         others = rng.choice(good, 96)
         chosen = np.concatenate((best[rng.choice(bad, 64)], best[others[:48]], (firsts + rng.integers(0, counts))[others[48:]]))
-        used, at = np.unique(windows[chosen], return_inverse=True)
+        block = windows[chosen]
+        block[-24:] = block[-24:, :1]  # one word over and over, as in menus and noise, is not toxic either
+        used, at = np.unique(block, return_inverse=True)
         used = used[used < len(x.word)]
         sizes = np.diff(np.append(x.pair_at, len(x.pairs)))[used]
         part = WordInputs(x.word[used], x.pairs[ranges(x.pair_at[used], x.pair_at[used] + sizes)], np.cumsum(sizes) - sizes, x.odds[used])
