@@ -18,6 +18,23 @@ def stored(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def with_hint(df: DataFrame, key: str, keys: DataFrame, into: str) -> DataFrame:
+    """Add a boolean: false where ``key`` is surely not in ``keys``, true where it may be.
+
+    The hint is one bit of a map of 8 MB, whatever the number of keys, so rows
+    can be told apart without moving them; with very many keys it is true more
+    often than needed.  An exact join has to follow on the rows where it is true.
+    """
+    place = lambda c: F.pmod(F.xxhash64(c), F.lit(1 << 26)) + 1
+    bits = keys.select(place(key).alias("place")).groupBy(F.bitmap_bucket_number("place").alias("_bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("_bits"))
+    spot = F.bitmap_bit_position(place(key))
+    byte = F.conv(F.hex(F.substring(F.col("_bits"), F.floor(spot / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    own = df.withColumn("_bucket", F.bitmap_bucket_number(place(key))).join(F.broadcast(bits), "_bucket", "left")
+    hint = F.call_function("shiftright", byte, (spot % 8).cast("int")).bitwiseAND(F.lit(1)) == 1
+    return own.withColumn(into, F.coalesce(hint, F.lit(False))).drop("_bucket", "_bits")
+
+
 def components(spark: SparkSession, links: DataFrame) -> DataFrame:
     """The component of each node of ``links`` (columns a, b): one row (node, root), root the smallest node.
 

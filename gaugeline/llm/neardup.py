@@ -25,7 +25,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaugeline.llm.components import components, stored
+from gaugeline.llm.components import components, stored, with_hint
 from gaugeline.llm.words import Words, hash_words, mix, shingles, text_blocks
 
 WIDTH = 5
@@ -240,8 +240,9 @@ def near_duplicate_classes(spark: SparkSession, docs: DataFrame, similarity: flo
     pairs = met.mapInArrow(_candidates, "a binary, b binary").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
     pairs = stored(spark, pairs.distinct(), "pairs")
 
-    used = pairs.select(F.explode(F.array("a", "b")).alias("text_key")).distinct()
-    wanted = stored(spark, keyed.join(used, "text_key").dropDuplicates(["text_key"]).select("text_key", "text"), "texts")
+    used = stored(spark, pairs.select(F.explode(F.array("a", "b")).alias("text_key")).distinct(), "used")
+    maybe = with_hint(keyed, "text_key", used, "met").where("met")
+    wanted = stored(spark, maybe.join(used, "text_key").dropDuplicates(["text_key"]).select("text_key", "text"), "texts")
     side = lambda name: wanted.select(F.col("text_key").alias(name), F.col("text").alias(f"text_{name}"))
 
     def verified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -263,9 +264,16 @@ def near_duplicate_classes(spark: SparkSession, docs: DataFrame, similarity: flo
 
 def first_of_each_class(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """The documents without their near duplicates: of each class the one with the smallest doc_id, once."""
-    classes = near_duplicate_classes(spark, docs)
-    kept = stored(spark, classes.where("doc_id = class_id").select("doc_id").distinct(), "kept")
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    classes = stored(spark, near_duplicate_classes(spark, docs).select("doc_id", "class_id"), "classes")
+    often = classes.groupBy("doc_id").agg(F.count("*").alias("n"), F.min("class_id").alias("class_id"))
+    touched = stored(spark, often.where("n > 1 or class_id <> doc_id"), "touched")
+    # Only documents that may have to go are moved; most of the texts stay where they are.
+    told = with_hint(docs, "doc_id", touched, "_touched")
+    repeated = touched.where("class_id = doc_id").select("doc_id")
+    unsure = told.where("_touched").drop("_touched")
+    once = unsure.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return told.where("not _touched").drop("_touched").union(
+        unsure.join(touched.select("doc_id"), "doc_id", "left_anti").select(docs.columns)).union(once.select(docs.columns))
 
 
 def document_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
