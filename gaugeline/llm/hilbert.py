@@ -85,13 +85,14 @@ def hilbert_shards(df: DataFrame, dimensions: Sequence[str], shards: int, key: s
     df = df.drop("shard", "slot", "curve_index")
     cuts = df.select(*[F.percentile_approx(_number(df, n), [i / (1 << bits) for i in range(1, 1 << bits)], 10_000)
                        for n in dimensions]).first()
-    cells = []
-    for name, own in zip(dimensions, cuts):
-        code = F.lit(0)
-        for cut in sorted(set(own or [])):
-            code = code + F.coalesce(_number(df, name) > cut, F.lit(False)).cast("int")
-        cells.append(code)
-    place = F.struct(hilbert_index(cells, bits).alias("cell"),
+
+    def code(name: str, own: list[float]) -> Column:
+        above = lambda x: sum((F.coalesce(x > cut, F.lit(False)).cast("int") for cut in sorted(set(own or []))), F.lit(0))
+        return let(_number(df, name), above)
+
+    codes = F.array(*[code(name, own) for name, own in zip(dimensions, cuts)])
+    cell = let(codes, lambda c: hilbert_index([c[k] for k in range(len(dimensions))], bits))
+    place = F.struct(cell.alias("cell"),
                      F.pmod(F.xxhash64(F.col(key)), F.lit(SLICES)).cast("int").alias("slice"))
     rows = df.select(F.struct(*[F.col(f"`{c}`") for c in df.columns]).alias("row"), place.alias("place"))
     rows = rows.select("row", "place.cell", "place.slice")
