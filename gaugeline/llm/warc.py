@@ -38,7 +38,9 @@ RECORDS = "page_id long, payload_bytes long, payload_digest string, record_type
 
 
 def _store(path: str) -> tuple[fs.FileSystem, str]:
-    return fs.FileSystem.from_uri(path if "://" in path else "file://" + os.path.abspath(path))
+    store, folder = fs.FileSystem.from_uri(path if "://" in path else "file://" + os.path.abspath(path))
+    store.create_dir(folder, recursive=True)
+    return store, folder
 
 
 def record(page_id: int, url: str | None, payload: bytes, refers_to: int | None, date: str = DATE) -> bytes:
