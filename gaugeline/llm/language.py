@@ -129,8 +129,11 @@ def train_language_net(texts: list[str], languages: list[str], steps: int = 600,
     return net
 
 
-def sample_labelled(docs: DataFrame, allowed: Column, for_each: int = 1500, piece: int = 1024) -> list[tuple[str, str]]:
-    """Pieces of up to ``for_each`` documents of each language, chosen by a hash of their ids: (text, language)."""
+def sample_labelled(docs: DataFrame, allowed: Column, for_each: int = 1000, piece: int = 1024) -> list[tuple[str, str]]:
+    """Pieces of up to ``for_each`` documents of each language, chosen by a hash of their ids: (text, language).
+
+    Up to 1000, Spark drops further rows before it moves any, so a frequent language is no burden for one task.
+    """
     text = F.col("text")
     at = F.pmod(F.xxhash64("doc_id"), F.greatest(F.length(text) - piece, F.lit(0)) + 1) + 1
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "piece")

@@ -224,16 +224,15 @@ def _calibrated(scores: np.ndarray, label: np.ndarray) -> np.ndarray:
     return at
 
 
-def sample_labelled(docs: DataFrame, labels: DataFrame, allowed: Column, for_each: int = 1500, longest: int = 20_000) -> list[tuple[str, int]]:
-    """Up to ``for_each`` toxic and three times as many other whole texts, chosen by a hash of their ids.
+def sample_labelled(docs: DataFrame, labels: DataFrame, allowed: Column, for_each: int = 1000, longest: int = 20_000) -> list[tuple[str, int]]:
+    """Up to ``for_each`` toxic and as many other whole texts, chosen by a hash of their ids.
 
     Texts of more than ``longest`` characters are not used to fit the network.
     """
     known = labels.where(F.col("toxic").isin(0, 1)).select("doc_id", "toxic").distinct()
     order = Window.partitionBy("toxic").orderBy(F.xxhash64("doc_id"), "doc_id")
     usable = docs.where(allowed & (F.length("text") <= longest)).select("doc_id")
-    chosen = usable.join(known, "doc_id").withColumn("place", F.row_number().over(order)).where(
-        F.col("place") <= F.when(F.col("toxic") == 1, for_each).otherwise(3 * for_each))
+    chosen = usable.join(known, "doc_id").withColumn("place", F.row_number().over(order)).where(F.col("place") <= for_each)
     rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").orderBy("toxic", "place").select("text", "toxic")
     return [(r.text, r.toxic) for r in rows.collect()]
 
