@@ -16,8 +16,10 @@ from gaugeline.functions.columns import first_value
 from gaugeline.operators import config as cfg
 from gaugeline.operators import grading as gr
 from gaugeline.operators import sequential as seq
-from gaugeline.plans.configuration import BRIDGE_FIELDS
-from gaugeline.plans.readings import KEY, raw_output, recent_members, latest_n, threshold_breach_readings
+from gaugeline.plans.configuration import BRIDGE_FIELDS, bridge_readings_asof
+from gaugeline.plans.outputs import published
+from gaugeline.plans.readings import (KEY, raw_output, recent_members, latest_n, threshold_breach_readings,
+                                      zero_by_data_type)
 from gaugeline.sources.packets import COORDINATES, read_packets, read_table, unpack
 
 BRIDGE_PREFIX = "tlm.bridge"
@@ -105,22 +107,46 @@ def alarm_feed(processed_rows: DataFrame) -> DataFrame:
     return seq.throttle_alarms(a, order)
 
 
+def _routed(status):
+    return status.isNull() | status.isin("3", "2")
+
+
+def other_types(packets: DataFrame, changes: DataFrame, dedup: bool = True) -> DataFrame:
+    """Processed readings of packets other than ``PV``: zeroed by their data type, never despiked or graded."""
+    p = cfg.attach_status(packets.filter(F.col("data_type") != "PV"), changes)
+    p = p.filter(F.col("status").isNull() | (F.col("status") == "3"))
+    r = bridge_readings_asof(p, changes, [*KEY, "data_type"], dedup)
+    values = zero_by_data_type(F.col("values"), F.col("zero"), F.col("data_type"), F.col("pos"))
+    return r.withColumn("values", values).select(
+        *KEY, "pos", "time", first_value().alias("value"), "values", F.lit(False).alias("graded"), "level",
+        F.col("topic").alias("emit_topic"), F.col("kafka_partition").alias("emit_partition"),
+        F.col("kafka_offset").alias("emit_offset"))
+
+
+JOB_COLUMNS = [*KEY, "pos", "time", "value", "values", "graded", "level", "emit_topic", "emit_partition", "emit_offset"]
+
+
 def run(packets: DataFrame, changes: DataFrame) -> dict[str, DataFrame]:
-    """All bridge outputs: raw, processed, alarms and the recent series."""
+    """All bridge outputs: raw, processed, alarms and the recent series.
+
+    Packets of muted sensors go to the raw output only and never enter a spike hold.
+    """
     packets = packets.filter(F.col("topic").startswith(BRIDGE_PREFIX))
-    graded = zero_and_grade(despike(packets, changes), changes)
+    heard = cfg.attach_status(packets, changes).filter(_routed(F.col("status"))).select(*packets.columns)
+    graded = zero_and_grade(despike(heard, changes), changes).withColumn("values", F.array("value"))
     proc = graded.filter(F.col("status").isNull() | (F.col("status") == "3"))
     # Despiked PV readings reach the recent series under normal and commissioning status.
-    recent_rows = (graded.filter(F.col("status").isNull() | F.col("status").isin("3", "2"))
-                   .select("sensor_id", "time", F.array("value").alias("values"),
-                           F.col("emit_ingest_ms").alias("ingest_ms"), F.lit("bridge").alias("domain")))
-    return {"raw": raw_output(packets), "processed": proc, "alarms": alarm_feed(proc),
-            "recent": latest_n(recent_members(recent_rows))}
-
-
-def bridge_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bridge job outputs as one table: ``output`` is processed or alarm."""
-    out = run(read_packets(spark, data_dir, BRIDGE_PREFIX), read_table(spark, data_dir, "config_changes"))
-    cols = [*KEY, "pos", "time", "value", "graded", "level", "emit_topic", "emit_partition", "emit_offset"]
-    return (out["processed"].select(F.lit("processed").alias("output"), *cols)
-            .unionByName(out["alarms"].select(F.lit("alarm").alias("output"), *cols)))
+    recent_rows = (graded.filter(_routed(F.col("status")))
+                   .select("sensor_id", "time", "values", F.col("emit_ingest_ms").alias("ingest_ms"),
+                           F.lit("bridge").alias("domain")))
+    return {"raw": raw_output(packets),
+            "processed": proc.select(*JOB_COLUMNS).unionByName(other_types(packets, changes).select(*JOB_COLUMNS)),
+            "alarms": alarm_feed(proc).select(*JOB_COLUMNS), "recent": latest_n(recent_members(recent_rows))}
+
+
+def bridge_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the bridge job's outputs and return processed and alarm rows as one table."""
+    out = published(spark, run(read_packets(spark, data_dir, BRIDGE_PREFIX), read_table(spark, data_dir, "config_changes")),
+                    "bridge-job", out_dir)
+    return (out["processed"].select(F.lit("processed").alias("output"), *JOB_COLUMNS)
+            .unionByName(out["alarms"].select(F.lit("alarm").alias("output"), *JOB_COLUMNS)))

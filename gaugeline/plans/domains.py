@@ -9,7 +9,7 @@ adds last-good despiking, a sequential per-sensor step.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gaugeline.functions.columns import domain_of, first_value, DEFAULT_UTC_OFFSET_MS
@@ -17,6 +17,7 @@ from gaugeline.operators import config as cfg
 from gaugeline.operators import grading as gr
 from gaugeline.operators import sequential as seq
 from gaugeline.plans import bridge, water
+from gaugeline.plans.outputs import published
 from gaugeline.plans.readings import (KEY, graded_by_schedule, latest_n, legacy_packets, legacy_rule, raw_output,
                                       recent_members, scalar_zeroed, scheduled_packets)
 from gaugeline.sources.packets import COORDINATES, distinct_packets, read_packets, read_table, unpack
@@ -49,10 +50,16 @@ def gas_rows(packets: DataFrame, changes: DataFrame, dedup: bool = True) -> Data
             .withColumn("level", F.when(graded, gr.inner_bands(first_value(), *t)).otherwise(F.col("level"))))
 
 
-def gas_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def _job(spark: SparkSession, data_dir: str, domain: str, out_dir: str | None) -> DataFrame:
+    """Run a stateless domain job, write its outputs and return the processed and alarm rows."""
+    packets = read_packets(spark, data_dir, f"tlm.{domain}")
+    out = published(spark, run_stateless(packets, read_table(spark, data_dir, "config_changes"), domain), f"{domain}-job", out_dir)
+    return out["processed"].select(*JOB_COLUMNS).unionByName(out["alarms"].select(*JOB_COLUMNS))
+
+
+def gas_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Gas processed readings and alarms (alarms also under commissioning status)."""
-    r = gas_rows(read_packets(spark, data_dir, "tlm.gas"), read_table(spark, data_dir, "config_changes"))
-    return _outputs(r, ("3", "2"))
+    return _job(spark, data_dir, "gas", out_dir)
 
 
 def scheduled_rows(packets: DataFrame, changes: DataFrame, grader: str,
@@ -63,18 +70,14 @@ def scheduled_rows(packets: DataFrame, changes: DataFrame, grader: str,
     return graded_by_schedule(p, grader, [*KEY, "ingest_ms", "location", "status"], utc_offset_ms)
 
 
-def heat_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def heat_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Heat processed readings and alarms graded by inner bands of the rule in force."""
-    r = scheduled_rows(read_packets(spark, data_dir, "tlm.heat"), read_table(spark, data_dir, "config_changes"),
-                       "inner")
-    return _outputs(r, ("3",))
+    return _job(spark, data_dir, "heat", out_dir)
 
 
-def drain_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def drain_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Drain processed readings and alarms; upper limits alone when lower limits are missing."""
-    r = scheduled_rows(read_packets(spark, data_dir, "tlm.drain"), read_table(spark, data_dir, "config_changes"),
-                       "drain")
-    return _outputs(r, ("3",))
+    return _job(spark, data_dir, "drain", out_dir)
 
 
 def run_stateless(packets: DataFrame, changes: DataFrame, domain: str) -> dict[str, DataFrame]:
@@ -95,7 +98,7 @@ def run_stateless(packets: DataFrame, changes: DataFrame, domain: str) -> dict[s
 
 def legacy_readings(packets: DataFrame, changes: DataFrame) -> DataFrame:
     """Readings with non-empty values of sensors with a legacy document in force, partitioned by sensor."""
-    p = legacy_packets(bridge.sensor_partitioned(packets), changes)
+    p = legacy_packets(bridge.sensor_partitioned(packets), changes, dedup=False)
     return unpack(p, [*KEY, "ingest_ms", "burr_min", "burr_max", "zero", "rules", "dynamic"]).filter(
         F.size("values") > 0)
 
@@ -124,7 +127,9 @@ def legacy_job(spark: SparkSession, data_dir: str, utc_offset_ms: int = DEFAULT_
     rule = legacy_rule(F.col("rules"), F.col("dynamic"), F.col("out_time"), utc_offset_ms)
     g = d.withColumn("values", zeroed).withColumn("_rule", rule)
     ts = [gr.shifted(F.col("_rule")[t], z) for t in cfg.THRESHOLDS]
-    g = (g.withColumn("graded", F.col("_rule").isNotNull())
+    # From a packet's first reading without a rule on, its readings stay ungraded.
+    cutoff = F.min(F.when(F.col("_rule").isNull(), F.col("pos"))).over(Window.partitionBy(*KEY))
+    g = (g.withColumn("_cutoff", cutoff).withColumn("graded", F.col("_cutoff").isNull() | (F.col("pos") < F.col("_cutoff")))
          .withColumn("level", F.when(F.col("graded"), gr.outer_bands_inner_first(first_value(), *ts))
                      .otherwise(F.col("out_level"))))
     cols = [*KEY, "pos", F.col("out_time").alias("time"), "level", "values", "graded", "repeated_ref"]

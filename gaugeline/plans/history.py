@@ -15,7 +15,7 @@ from gaugeline.operators import quality as q
 from gaugeline.operators.joins import small_side
 from gaugeline.plans.quality import BRIDGE_PREFIX
 from gaugeline.plans.readings import raw_output
-from gaugeline.session import work_dir
+from gaugeline.session import subfolders, work_dir
 from gaugeline.sources.packets import COORDINATES, read_packets, read_table
 
 # Cells written per completeness finding, in family ``info``: qualifier and source column.
@@ -106,21 +106,15 @@ def merge_readings(spark: SparkSession, batch: DataFrame, table_path: str) -> No
     write never reads the files it replaces.
     """
     batch = batch.dropDuplicates(READING_ID)
-    exists = os.path.exists(os.path.join(table_path, "_SUCCESS")) if "://" not in table_path else True
     merged = batch.withColumn("_new", F.lit(1))
-    if exists:
-        try:
-            current = spark.read.parquet(table_path)
-        except Exception:
-            current = None
-        if current is not None:
-            parts = batch.select("domain", "day").distinct()
-            old = current.join(small_side(parts, 100_000), ["domain", "day"], "left_semi")
-            merged = merged.unionByName(old.withColumn("_new", F.lit(0)))
-            merged = (merged.groupBy(*READING_ID)
-                      .agg(F.max_by(F.struct(*[c for c in batch.columns if c not in READING_ID]), "_new")
-                           .alias("r"))
-                      .select(*READING_ID, "r.*"))
+    if any(name.startswith("domain=") for name in subfolders(spark, table_path)):
+        current = spark.read.parquet(table_path)
+        parts = batch.select("domain", "day").distinct()
+        old = current.join(small_side(parts, 100_000), ["domain", "day"], "left_semi")
+        merged = merged.unionByName(old.withColumn("_new", F.lit(0)))
+        merged = (merged.groupBy(*READING_ID)
+                  .agg(F.max_by(F.struct(*[c for c in batch.columns if c not in READING_ID]), "_new").alias("r"))
+                  .select(*READING_ID, "r.*"))
     if spark.sparkContext.getCheckpointDir() is None:
         work_dir(spark, "checkpoint")
     merged = merged.drop("_new").checkpoint(eager=True)
@@ -129,11 +123,10 @@ def merge_readings(spark: SparkSession, batch: DataFrame, table_path: str) -> No
 
 
 def readings_history_append(spark: SparkSession, data_dir: str, table_path: str | None = None) -> DataFrame:
-    """Appends the readings to the partitioned history table (twice, showing a rerun adds nothing) and returns it."""
+    """Appends the readings to the partitioned history table and returns it; a rerun adds nothing."""
     path = table_path or os.path.join(work_dir(spark, "readings-history"), "table")
     rows = history_rows(read_packets(spark, data_dir))
     merge_readings(spark, rows, path)
-    merge_readings(spark, rows, path)
     cols = ["out_topic", "sensor_id", *COORDINATES, "pos", "location", "terminal", "sensor", "sensor_type",
             "data_type", "monitoring", "rtime", "time", "level", "values", "domain", "day"]
     return spark.read.parquet(path).select(*cols)

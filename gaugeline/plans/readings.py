@@ -113,10 +113,14 @@ def threshold_breaches(spark: SparkSession, data_dir: str) -> DataFrame:
 LEGACY_FIELDS = ["dynamic", "burr_min", "burr_max", "zero", "rules"]
 
 
-def legacy_packets(packets: DataFrame, changes: DataFrame, node_prefix: str = "legacy-") -> DataFrame:
-    """Distinct packets of sensors with a legacy document in force at ``ingest_ms`` (node ``legacy-<id>``)."""
+def legacy_packets(packets: DataFrame, changes: DataFrame, node_prefix: str = "legacy-",
+                   dedup: bool = True) -> DataFrame:
+    """Distinct packets of sensors with a legacy document in force at ``ingest_ms`` (node ``legacy-<id>``).
+
+    With ``dedup`` off the packets must be distinct already; they then stay in their partitions.
+    """
     iv = cfg.validity(cfg.legacy_events(changes))
-    p = distinct_packets(packets).withColumn("_node", F.concat(F.lit(node_prefix), F.col("sensor_id")))
+    p = (distinct_packets(packets) if dedup else packets).withColumn("_node", F.concat(F.lit(node_prefix), F.col("sensor_id")))
     p = cfg.attach_asof(p, iv, "_node", "ingest_ms", LEGACY_FIELDS, prefix="", change_id_as="legacy_change_id")
     return p.filter(F.col("legacy_change_id").isNotNull()).drop("_node")
 

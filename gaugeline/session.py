@@ -55,3 +55,20 @@ def work_dir(spark: SparkSession, name: str) -> str:
     if "://" not in base:
         os.makedirs(path, exist_ok=True)
     return path
+
+
+def _file_system(spark: SparkSession, path: str):
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a path exists in its own file system, be it local or shared."""
+    fs, p = _file_system(spark, path)
+    return fs.exists(p)
+
+
+def subfolders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders in a path; none if it does not exist."""
+    fs, p = _file_system(spark, path)
+    return [s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()] if fs.exists(p) else []
