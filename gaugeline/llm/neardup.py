@@ -89,8 +89,11 @@ def word_weights(docs: DataFrame, text: str) -> WordWeights:
     often = counts.groupBy("word").agg(F.sum("documents").alias("n")).where(F.col("n") >= least).toPandas()
     words = often["word"].to_numpy(np.int64).view(np.uint64)
     order = np.argsort(words)
-    idf = np.maximum(np.log(max(total, 1) / often["n"].to_numpy(np.float64)), 0.05)
-    return WordWeights(words[order], idf[order].astype(np.float32), max(math.log(max(total, 1) / least), 0.05))
+    rare = max(math.log(max(total, 1) / least), 0.05)
+    # The most frequent word weighs half as much as a rare one: less, and a large group of copies would have
+    # nothing left in common but its differences.
+    idf = np.clip(np.log(max(total, 1) / often["n"].to_numpy(np.float64)), rare / 2, rare)
+    return WordWeights(words[order], idf[order].astype(np.float32), rare)
 
 
 def weighted_shingles(found: Words, weights: WordWeights) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
