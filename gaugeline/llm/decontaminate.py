@@ -19,7 +19,6 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -46,7 +45,7 @@ def question_and_answer(text: str) -> tuple[str, str]:
 
 
 def _words(texts: Sequence[str]) -> Words:
-    blocks = [hash_words(data, offsets) for _, _, data, offsets in text_blocks(pc.utf8_lower(pa.array(texts, pa.string())), 1 << 40)]
+    blocks = [hash_words(data, offsets) for _, _, data, offsets in text_blocks(pa.array(texts, pa.string()), 1 << 40, lower=True)]
     return blocks[0]
 
 
@@ -143,7 +142,7 @@ class ItemIndex:
     def matches(self, texts: pa.Array) -> dict[int, list[tuple[int, float, float, float]]]:
         """For each row with leaks: (item, score, question overlap, answer overlap), the best passage of each item."""
         out: dict[int, list] = {}
-        for start, _, data, offsets in text_blocks(pc.utf8_lower(texts.fill_null(""))):
+        for start, _, data, offsets in text_blocks(texts, lower=True):
             found = hash_words(data, offsets)
             best: dict[tuple[int, int], tuple] = {}
             for row, first, end in self.passages(found):

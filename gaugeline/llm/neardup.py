@@ -21,7 +21,6 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -54,10 +53,6 @@ class WordWeights:
         return np.where(self.words[at] == hashes, self.weights[at], np.float32(self.rare)).astype(np.float32)
 
 
-def _lowered(texts: pa.Array) -> pa.Array:
-    return pc.utf8_lower(texts.fill_null(""))
-
-
 def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Documents of this task for each word, in parts of bounded size."""
     waiting, size = [], 0
@@ -67,14 +62,14 @@ def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(counts)], ["word", "documents"])
 
     for batch in batches:
-        for _, _, data, offsets in text_blocks(_lowered(batch.column(0))):
+        for _, _, data, offsets in text_blocks(batch.column(0), lower=True):
             found = hash_words(data, offsets)
             row = found.rows.astype(np.uint64)
             order = np.sort((found.hashes & ~np.uint64((1 << 20) - 1)) | (row & np.uint64((1 << 20) - 1)))
             own = order[np.concatenate(([True], order[1:] != order[:-1]))] if len(order) else order
             waiting.append(own & ~np.uint64((1 << 20) - 1))
             size += len(own)
-            if size > 4_000_000:
+            if size > 2_000_000:
                 yield part()
                 waiting, size = [], 0
     if size:
@@ -156,7 +151,7 @@ def _signatures(weights: WordWeights):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, end, data, offsets in text_blocks(_lowered(batch.column(2))):
+            for first, end, data, offsets in text_blocks(batch.column(2), lower=True):
                 keys, weight, counts = weighted_shingles(hash_words(data, offsets), weights)
                 draws = sampler.draw(keys, weight, counts)
                 bands = np.zeros((len(counts), BANDS), np.uint64)
@@ -197,12 +192,12 @@ def _candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def weighted_jaccard(a: pa.Array, b: pa.Array, weights: WordWeights) -> np.ndarray:
     """Weighted Jaccard similarity of the shingles of two columns of texts, row by row; 0 if neither has a word."""
     out = np.zeros(len(a))
-    both = _lowered(pa.concat_arrays([a, b]).take(pa.array(np.arange(2 * len(a)).reshape(2, -1).T.ravel())))
     step = 256
     for at in range(0, len(a), step):
-        part = both.slice(2 * at, 2 * step)
+        both = pa.concat_arrays([a.slice(at, step), b.slice(at, step)])
+        part = both.take(pa.array(np.arange(len(both)).reshape(2, -1).T.ravel()))
         keys, weight = [], []
-        for first, _, data, offsets in text_blocks(part, 1 << 40):
+        for first, _, data, offsets in text_blocks(part, 1 << 40, lower=True):
             own, w, _ = weighted_shingles(hash_words(data, offsets), weights)
             keys.append(own + (np.uint64(first) << np.uint64(44)))
             weight.append(w)

@@ -24,7 +24,7 @@ from gaugeline.llm.tokens import encoder, tokenizer_text
 from gaugeline.llm.words import ranges, text_blocks
 
 WINDOW = 4096
-SHARD_BYTES = 4 << 20
+SHARD_BYTES = 2 << 20
 END = 2
 QUERY_WORDS = 32
 K1, B = 1.2, 0.75

@@ -16,8 +16,8 @@ from tokenizers import Tokenizer
 
 from gaugeline.llm.words import FOLD, distinct, hash_spans, spans_of
 
-SLOTS = 1 << 21
-ROOM = 1 << 23
+SLOTS = 1 << 20
+ROOM = 1 << 22
 
 
 def tokenizer_text(path: str | None = None) -> str:
@@ -82,7 +82,7 @@ class WordEncoder:
         starts, ends = self._spans(data, offsets)
         hashes = hash_spans(data, starts, ends)
         keys, first, number = distinct(hashes)
-        slot = (keys >> np.uint64(43)).astype(np.int64)
+        slot = (keys >> np.uint64(44)).astype(np.int64)
         new = np.flatnonzero((self.keys[slot] != keys) | (self.size[slot] == 0))
         at, size = self.at[slot], self.size[slot]
         store = self.store

@@ -17,6 +17,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 BLOCK_BYTES = 1 << 20
 _ODD = 0x9E3779B97F4A7C15
@@ -91,11 +92,11 @@ class Words:
         return np.repeat(np.arange(len(self.counts)), self.counts)
 
 
-def text_blocks(texts: pa.Array | pa.ChunkedArray, max_bytes: int = BLOCK_BYTES
+def text_blocks(texts: pa.Array | pa.ChunkedArray, max_bytes: int = BLOCK_BYTES, lower: bool = False
                 ) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """Yield (first row, end row, bytes, offsets) of row ranges of about ``max_bytes``; a longer text comes alone.
 
-    A null text counts as empty.
+    A null text counts as empty.  With ``lower`` the bytes are those of the lower-cased texts.
     """
     if isinstance(texts, pa.ChunkedArray):
         texts = texts.combine_chunks()
@@ -109,7 +110,10 @@ def text_blocks(texts: pa.Array | pa.ChunkedArray, max_bytes: int = BLOCK_BYTES
     while first < len(texts):
         end = int(np.searchsorted(offsets, offsets[first] + max_bytes, "right")) - 1
         end = min(max(end, first + 1), len(texts))
-        yield first, end, raw[offsets[first]:offsets[end]], offsets[first:end + 1] - offsets[first]
+        if lower:
+            yield first, end, *next(text_blocks(pc.utf8_lower(texts.slice(first, end - first)), 1 << 60))[2:]
+        else:
+            yield first, end, raw[offsets[first]:offsets[end]], offsets[first:end + 1] - offsets[first]
         first = end
 
 
