@@ -13,22 +13,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugeline.llm import decontaminate, language, neardup, packing, pii, tokens
-from gaugeline.llm.components import stored
+from gaugeline.llm.components import short_batches, stored
 
 
 def with_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents whose text has a language; those without any letter go."""
+    short_batches(spark)
     net = language.fitted_net(docs, F.lit(True))
     return docs.where(language.predicted_language(F.col("text"), net)["lang"] != language.UNKNOWN)
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each group of equal or similar texts, that with the smallest id."""
+    short_batches(spark)
     return neardup.first_of_each_class(spark, docs)
 
 
 def without_test_items(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that hold no item of the benchmark table."""
+    short_batches(spark)
     items = spark.read.parquet(os.path.join(data_dir, "benchmark.parquet"))
     return docs.where(F.size(decontaminate.leaks(F.col("text"), decontaminate.item_indexes(items))) == 0)
 
@@ -41,6 +44,7 @@ def without_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -
 
 def into_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The pieces of all documents, packed with related neighbours."""
+    short_batches(spark)
     return packing.packed(docs, tokens.tokenizer_text())
 
 
