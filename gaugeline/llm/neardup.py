@@ -8,8 +8,9 @@ Texts that share all draws of a band meet as candidates, and the candidates'
 whole texts decide.
 
 Equal texts are collapsed before anything is compared.  A band's texts are
-sorted and met in a sliding window, so a group of any size costs a linear
-number of comparisons and spreads over tasks; links then join into classes.
+sorted and met in a sliding window, which joins most copies into classes at a
+linear cost.  Where a band still holds several classes afterwards, all its texts
+of different classes are compared, in blocks that spread over tasks.
 """
 
 from __future__ import annotations
@@ -25,13 +26,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugeline.llm.components import components, stored, with_hint
-from gaugeline.llm.words import Words, hash_words, mix, shingles, text_blocks
+from gaugeline.llm.words import Words, hash_words, mix, ranges, shingles, text_blocks
 
 WIDTH = 5
 SIMILARITY = 0.8
 BANDS, ROWS = 12, 3
 #: Texts of a band that follow a text in sort order and are compared with it, and how many of them may become candidates.
 NEIGHBOURS, PARTNERS = 16, 4
+#: Texts and bytes of one block where all texts of a band are compared.
+BLOCK_TEXTS, BLOCK_BYTES = 1000, 16 << 20
 #: Share of equal draws under which a candidate is not worth reading: 3.7 standard deviations under the threshold.
 LEAST_EQUAL = 0.55
 #: A word in fewer than one of so many documents counts as rare; all rare words weigh the same.
@@ -214,6 +217,67 @@ def weighted_jaccard(a: pa.Array, b: pa.Array, weights: WordWeights) -> np.ndarr
     return out
 
 
+def _between_classes(weights: WordWeights, similarity: float):
+    """Links between the texts of two blocks of a band (or of one block) that are in different classes so far."""
+    def run(group: pa.Table) -> pa.Table:
+        group = group.combine_chunks()
+        n, band = len(group), group["band"][0].as_py()
+        draws = np.frombuffer(b"".join(group["draws"].to_pylist()), np.uint16).reshape(n, BANDS * ROWS)
+        bands = group["bands"].combine_chunks().flatten().to_numpy().reshape(n, BANDS)
+        root = np.unique(np.array([r.hex() for r in group["root"].to_pylist()]), return_inverse=True)[1]
+        block, apart = group["block"].to_numpy(), group["i"][0] != group["j"][0]
+        keys, weight = [], []
+        for first, _, data, offsets in text_blocks(group["text"], lower=True):
+            own, w, _ = weighted_shingles(hash_words(data, offsets), weights)
+            keys.append(own + (np.uint64(first) << np.uint64(44)))
+            weight.append(w)
+        keys, weight = np.concatenate(keys), np.concatenate(weight).astype(np.float64)
+        row = (keys >> np.uint64(44)).astype(np.int64)
+        number = np.unique(keys & np.uint64((1 << 44) - 1), return_inverse=True)[1]
+        at, total = np.searchsorted(row, np.arange(n + 1)), np.bincount(row, weight, n)
+        mine = np.zeros(int(number.max(initial=0)) + 1)
+        left, right = [], []
+        for r in range(n - 1):
+            near = r + 1 + np.flatnonzero((root[r + 1:] != root[r]) & ((block[r + 1:] != block[r]) == apart))
+            near = near[(draws[near] == draws[r]).mean(axis=1) >= LEAST_EQUAL]
+            # Texts that share several bands are compared in the first of them.
+            near = near[bands[r][np.argmax(bands[near] == bands[r], axis=1)] == band]
+            if not len(near):
+                continue
+            own = slice(at[r], at[r + 1])
+            mine[number[own]] = weight[own]
+            spots = ranges(at[near], at[near + 1])
+            shared = np.bincount(np.repeat(np.arange(len(near)), at[near + 1] - at[near]),
+                                 np.minimum(mine[number[spots]], weight[spots]), len(near))
+            mine[number[own]] = 0
+            near = near[shared >= similarity * (total[near] + total[r] - shared)]
+            left += [r] * len(near)
+            right += near.tolist()
+        names = group["text_key"]
+        return pa.table({"a": names.take(pa.array(left, pa.int64())), "b": names.take(pa.array(right, pa.int64()))})
+    return run
+
+
+def _remaining_links(spark: SparkSession, keyed: DataFrame, texts: DataFrame, roots: DataFrame, weights: WordWeights,
+                     similarity: float) -> DataFrame:
+    """Links that the sliding window left out: between texts of a band with more than one class."""
+    placed = texts.select("text_key", "bands", "draws").join(roots, "text_key", "left").withColumn("root", F.coalesce("root", "text_key"))
+    met = placed.select("*", F.explode("bands").alias("band"))
+    several = met.groupBy("band").agg(F.count("*").alias("n"), F.min("root").alias("least"), F.max("root").alias("most")).where(
+        F.col("least") != F.col("most")).where(F.col("n") > PARTNERS + 1).select("band")
+    unsure = stored(spark, met.join(several, "band"), "several-classes")
+    wanted = stored(spark, unsure.select("text_key").distinct(), "wanted")
+    maybe = with_hint(keyed, "text_key", wanted, "met").where("met")
+    whole = maybe.join(wanted, "text_key").dropDuplicates(["text_key"]).select("text_key", "text")
+    whole = stored(spark, unsure.join(whole, "text_key"), "whole")
+    parts = F.ceil(F.greatest(F.count("*") / BLOCK_TEXTS, F.sum(F.octet_length("text")) / BLOCK_BYTES)).cast("int")
+    cells = whole.join(whole.groupBy("band").agg(parts.alias("parts")), "band").withColumn(
+        "block", F.pmod(F.xxhash64("text_key"), "parts").cast("int"))
+    cells = cells.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    cells = cells.withColumn("i", F.least("block", "other")).withColumn("j", F.greatest("block", "other")).drop("parts", "other")
+    return cells.groupBy("band", "i", "j").applyInArrow(_between_classes(weights, similarity), "a binary, b binary")
+
+
 def near_duplicate_classes(spark: SparkSession, docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """One row for each document: doc_id, class_id, copies, links.
 
@@ -249,8 +313,13 @@ def near_duplicate_classes(spark: SparkSession, docs: DataFrame, similarity: flo
             yield batch.select(["a", "b"]).filter(pa.array(same))
 
     links = stored(spark, pairs.join(side("a"), "a").join(side("b"), "b").mapInArrow(verified, "a binary, b binary"), "similar")
+    roots = stored(spark, components(spark, links).withColumnRenamed("node", "text_key"), "roots")
+    more = stored(spark, _remaining_links(spark, keyed, texts, roots, weights, similarity), "more")
+    if not more.isEmpty():
+        roots = components(spark, roots.select(F.col("text_key").alias("a"), F.col("root").alias("b")).union(more)).withColumnRenamed(
+            "node", "text_key")
+        links = links.union(more)
     degree = links.select(F.explode(F.array("a", "b")).alias("text_key")).groupBy("text_key").agg(F.count("*").alias("links"))
-    roots = components(spark, links).withColumnRenamed("node", "text_key")
     known = texts.select("text_key", "first_id", "copies").join(roots, "text_key", "left").join(degree, "text_key", "left")
     known = known.withColumn("root", F.coalesce("root", "text_key"))
     least = known.groupBy("root").agg(F.min("first_id").alias("class_id"))

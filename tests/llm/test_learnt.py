@@ -115,3 +115,30 @@ def test_near_copies_share_a_class_and_others_do_not(spark):
     kept = neardup.first_of_each_class(spark, table)
     assert sorted(r.doc_id for r in kept.collect()) == [0, 3, 4, 5, 7, 9, 10, 11, 12] and kept.columns == table.columns
     assert neardup.near_duplicate_classes(spark, table.limit(0)).count() == 0
+
+
+def test_large_groups_lose_no_link(spark, monkeypatch):
+    """Variants of one text share their bands, but most stand far apart there: all that share one are compared."""
+    monkeypatch.setattr(neardup, "BLOCK_TEXTS", 40)
+    rng = np.random.default_rng(5)
+    words = [f"w{i}" for i in range(120)]
+    texts = []
+    for k in range(150):
+        own = list(words)
+        for at in rng.choice(120, int(rng.integers(1, 4)), replace=False):
+            own[at] = f"x{k}y{at}"
+        texts.append(" ".join(own))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    weights = neardup.word_weights(docs, "text")
+    batch = pa.RecordBatch.from_arrays([pa.array(range(150)), pa.array([b""] * 150), pa.array(texts)], ["doc_id", "text_key", "text"])
+    bands = np.array([row for part in neardup._signatures(weights)([batch]) for row in part.column("bands").to_pylist()])
+    a, b = np.triu_indices(150, 1)
+    alike = neardup.weighted_jaccard(pa.array(texts).take(pa.array(a)), pa.array(texts).take(pa.array(b)), weights) >= neardup.SIMILARITY
+    alike &= (bands[a] == bands[b]).any(axis=1)
+    least = np.arange(150)
+    for _ in range(150):
+        np.minimum.at(least, a[alike], least[b[alike]])
+        np.minimum.at(least, b[alike], least[a[alike]])
+    found = {r["doc_id"]: r["class_id"] for r in neardup.near_duplicate_classes(spark, docs).collect()}
+    assert 1 < len(set(least.tolist())) < 150
+    assert [found[k] for k in range(150)] == least.tolist()
