@@ -2,7 +2,8 @@
 despiking and alarm throttling.
 
 Each depends on its own earlier decisions, so neither a window function nor an
-aggregate expresses it.  Rows are hash-partitioned by sensor and sorted by
+aggregate expresses it.  Rows are partitioned by sensor, or by stretches of a
+sensor's series between which no state passes (``in_stretches``), and sorted by
 (sensor, arrival order) inside each partition; one ``mapInPandas`` pass then
 walks the partition's Arrow batches in order and carries each sensor's small
 state from batch to batch.  No sensor's readings are ever gathered into one
@@ -16,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Readings within this many milliseconds of sample time after an out-of-band
@@ -24,6 +25,8 @@ from pyspark.sql import functions as F
 HOLD_MS = 2_000
 # After an emitted alarm, a sensor's further alarms are suppressed this long.
 ALARM_SPACING_MS = 10_000
+# A sensor's series may be divided once in every span of this much arrival time.
+SLICE_MS = 3_600_000
 
 
 def in_order(df: DataFrame, key: str, order: list[str], partitions: int | None = None) -> DataFrame:
@@ -32,6 +35,38 @@ def in_order(df: DataFrame, key: str, order: list[str], partitions: int | None =
     return parts.sortWithinPartitions(key, *order)
 
 
+def in_stretches(rows: DataFrame, order: list[str], until: Column, clock: Column, cut_after: bool = False,
+                 slice_ms: int = SLICE_MS) -> DataFrame:
+    """Rows partitioned by stretches of each sensor's series that can be walked apart, sorted by sensor and ``order``.
+
+    ``until`` is how long a row can influence later ones, null for never.  The
+    series is cut at the first row of an arrival-time slice whose ``clock`` lies
+    beyond every earlier ``until`` (after that row with ``cut_after``); a slice
+    without such a row continues the stretch before it.  So the work of a busy
+    sensor spreads over tasks and the result stays that of one pass.  The first
+    column of ``order`` is the arrival time in milliseconds.
+    """
+    keys = ["sensor_id", "_slice"]
+    r = rows.withColumns({"_slice": F.floor(F.col(order[0]) / slice_ms), "_until": until, "_clock": clock}).repartition(*keys)
+    slices = Window.partitionBy("sensor_id").orderBy("_slice")
+    earlier = slices.rowsBetween(Window.unboundedPreceding, -1)
+    within = Window.partitionBy(*keys).orderBy(*order)
+    before = r.groupBy(*keys).agg(F.max("_until").alias("_most")).select(*keys, F.max("_most").over(earlier).alias("_before"))
+    reach = F.max("_until").over(within.rowsBetween(Window.unboundedPreceding, 0 if cut_after else -1))
+    r = r.join(before, keys).withColumn("_cut", F.coalesce(F.col("_clock") > F.greatest("_before", reach), F.col("_clock").isNotNull()))
+    if cut_after:
+        r = r.withColumn("_cut", F.coalesce(F.lag("_cut").over(within), F.lit(False)))
+    r = r.withColumn("_begun", F.max("_cut").over(within.rowsBetween(Window.unboundedPreceding, 0)))
+    begins = r.groupBy(*keys).agg(F.max(F.when(F.col("_cut"), F.col("_slice"))).alias("_begin"))
+    # What lies before a sensor's first cut stays with the stretch behind it.
+    begins = begins.select(*keys, F.coalesce(
+        F.last("_begin", True).over(earlier),
+        F.first("_begin", True).over(slices.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))).alias("_open"))
+    r = r.join(begins, keys).withColumn("_stretch", F.when(F.col("_begun") & F.col("_open").isNotNull() & (F.col("_open") < F.col("_slice")),
+                                                           F.col("_slice")).otherwise(F.col("_open")))
+    return r.repartition("sensor_id", "_stretch").sortWithinPartitions("sensor_id", *order).select(*rows.columns)
+
+
 def _band(lo: float, x: float, hi: float) -> bool:
     # NaN compares false on both sides, so it is never in band.
     return bool(lo < x < hi)
@@ -43,7 +78,7 @@ HOLD_INPUT = ["sensor_id", "topic", "kafka_partition", "kafka_offset", "pos", "i
               "v", "burr_min", "burr_max"]
 HOLD_SCHEMA = ("sensor_id string, topic string, kafka_partition int, kafka_offset bigint, pos int, time bigint, "
                "level int, value float, repaired boolean, emit_topic string, emit_partition int, emit_offset bigint, "
-               "emit_rtime bigint, emit_ingest_ms bigint, emit_seq bigint")
+               "emit_rtime bigint, emit_ingest_ms bigint, emit_seq bigint, ingest_ms bigint")
 
 
 def _repair(buf: list[tuple], lo: float, hi: float) -> list[float]:
@@ -141,7 +176,8 @@ def hold_despike(batches: Iterator[pd.DataFrame], hold_ms: int = HOLD_MS, flush_
                     out.extend(_row(b, x, ok, e, seq) for b, x, e, ok in emitted)
                     seq += 1
             i += 1
-        parts.append(pd.DataFrame(out, columns=names))
+        if out or not parts:
+            parts.append(pd.DataFrame(out, columns=names))
         yield pd.concat(parts, ignore_index=True) if len(parts) > 1 else parts[0]
     if flush_open and buf:
         yield pd.DataFrame([_row(b, b[9], False, buf[-1], seq) for b in buf], columns=names)
@@ -157,7 +193,8 @@ def _bulk(cols: list, i: int, j: int, seq: int) -> pd.DataFrame:
         "value": cols[9][s].astype(np.float32), "repaired": np.zeros(j - i, dtype=bool),
         "emit_topic": cols[1][s], "emit_partition": cols[2][s].astype(np.int64),
         "emit_offset": cols[3][s].astype(np.int64), "emit_rtime": cols[6][s].astype(np.int64),
-        "emit_ingest_ms": cols[5][s].astype(np.int64), "emit_seq": np.arange(seq, seq + j - i, dtype=np.int64)})
+        "emit_ingest_ms": cols[5][s].astype(np.int64), "emit_seq": np.arange(seq, seq + j - i, dtype=np.int64),
+        "ingest_ms": cols[5][s].astype(np.int64)})
 
 
 def outer_level(v: float, u1, d1, u2, d2, u3, d3) -> int:
@@ -178,7 +215,7 @@ def outer_level(v: float, u1, d1, u2, d2, u3, d3) -> int:
 
 def _row(r: tuple, value: float, repaired: bool, emitter: tuple, seq: int) -> tuple:
     return (r[0], r[1], int(r[2]), int(r[3]), int(r[4]), int(r[7]), int(r[8]), float(np.float32(value)), repaired,
-            emitter[1], int(emitter[2]), int(emitter[3]), int(emitter[6]), int(emitter[5]), seq)
+            emitter[1], int(emitter[2]), int(emitter[3]), int(emitter[6]), int(emitter[5]), seq, int(r[5]))
 
 
 def despike_hold(readings: DataFrame, hold_ms: int = HOLD_MS, partitions: int | None = None, **options) -> DataFrame:
@@ -255,26 +292,28 @@ def despike_last_good(readings: DataFrame, partitions: int | None = None) -> Dat
 
 # ------------------------------------------------------------------ alarm throttling
 
-def throttle(batches: Iterator[pd.DataFrame], spacing_ms: int = ALARM_SPACING_MS) -> Iterator[pd.DataFrame]:
+def throttle(batches: Iterator[pd.DataFrame], spacing_ms: int = ALARM_SPACING_MS, mark: str | None = None) -> Iterator[pd.DataFrame]:
     """Keeps a sensor's first alarm, then only alarms whose packet receive time passes the last kept
-    alarm's sample time plus ``spacing_ms``.  Level is not considered."""
+    alarm's sample time plus ``spacing_ms``.  Level is not considered.  With ``mark``, a boolean column that
+    tells alarms from other rows, all rows stay and it becomes true for the kept alarms alone."""
     key, nxt = None, None
     for pdf in batches:
         sid = pdf["sensor_id"].to_numpy()
         rt = pdf["rtime"].to_numpy()
         t = pdf["time"].to_numpy()
         keep = np.zeros(len(pdf), dtype=bool)
-        for i in range(len(pdf)):
+        for i in range(len(pdf)) if mark is None else np.flatnonzero(pdf[mark].to_numpy(dtype=bool)):
             if sid[i] != key:
                 key, nxt = sid[i], None
             if nxt is None or rt[i] > nxt:
                 keep[i] = True
                 nxt = int(t[i]) + spacing_ms
-        yield pdf[keep]
+        yield pdf[keep] if mark is None else pdf.assign(**{mark: keep})
 
 
-def throttle_alarms(alarms: DataFrame, order: list[str], spacing_ms: int = ALARM_SPACING_MS,
-                    partitions: int | None = None) -> DataFrame:
+def throttle_alarms(alarms: DataFrame, order: list[str], spacing_ms: int = ALARM_SPACING_MS, mark: str | None = None,
+                    slice_ms: int = SLICE_MS) -> DataFrame:
     """Throttles alarms (with ``sensor_id``, ``rtime``, ``time``) per sensor in the given arrival order."""
-    ordered = in_order(alarms, "sensor_id", order, partitions)
-    return ordered.mapInPandas(lambda it: throttle(it, spacing_ms), alarms.schema)
+    alarm = F.lit(True) if mark is None else F.col(mark)
+    ordered = in_stretches(alarms, order, F.when(alarm, F.col("time") + spacing_ms), F.when(alarm, F.col("rtime")), slice_ms=slice_ms)
+    return ordered.mapInPandas(lambda it: throttle(it, spacing_ms, mark), alarms.schema)

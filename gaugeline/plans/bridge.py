@@ -1,10 +1,10 @@
 """Bridge job: status and data-type routing, hold-and-repair despiking, zero
 offset, shifted-band grading, throttled alarms and the recent series.
 
-One hash exchange on the sensor id carries the whole sequential part: the
-packets are repartitioned by sensor, de-duplicated inside those partitions,
-joined to the broadcast configuration intervals, unpacked, sorted and walked
-in arrival order.
+Packets are de-duplicated, joined to the configuration intervals and divided
+into stretches of each sensor's series across which no spike hold can reach;
+every stretch is unpacked and walked in arrival order, so a busy sensor's
+readings are shared by several tasks.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaugeline.functions.columns import first_value
+from gaugeline.functions.columns import first_value, gt, lt
 from gaugeline.operators import config as cfg
 from gaugeline.operators import grading as gr
 from gaugeline.operators import sequential as seq
@@ -20,7 +20,7 @@ from gaugeline.plans.configuration import BRIDGE_FIELDS, bridge_readings_asof
 from gaugeline.plans.outputs import published
 from gaugeline.plans.readings import (KEY, raw_output, recent_members, latest_n, threshold_breach_readings,
                                       zero_by_data_type)
-from gaugeline.sources.packets import COORDINATES, read_packets, read_table, unpack
+from gaugeline.sources.packets import COORDINATES, distinct_packets, read_packets, read_table, unpack
 
 BRIDGE_PREFIX = "tlm.bridge"
 ARRIVAL = ["ingest_ms", "topic", "kafka_partition", "kafka_offset", "pos"]
@@ -32,11 +32,22 @@ def sensor_partitioned(packets: DataFrame, partitions: int | None = None) -> Dat
     return p.dropDuplicates(["sensor_id", *COORDINATES])
 
 
-def despike(packets: DataFrame, changes: DataFrame, partitions: int | None = None, **options) -> DataFrame:
+def despike(packets: DataFrame, changes: DataFrame, slice_ms: int = seq.SLICE_MS, **options) -> DataFrame:
     """Hold-and-repair despiking of bridge ``PV`` readings under the configuration in force at ingest."""
-    pv = sensor_partitioned(packets.filter(F.col("data_type") == "PV"), partitions)
+    pv = distinct_packets(packets.filter(F.col("data_type") == "PV"))
     iv = cfg.validity(cfg.bridge_events(changes))
     p = cfg.attach_asof(pv, iv, "sensor_id", "ingest_ms", ["burr_min", "burr_max"])
+    p = p.select(*KEY, "ingest_ms", "burr_min", "burr_max", F.col("time"),
+                 F.filter("entries", lambda e: F.size(e["values"]) > 0).alias("_usable"), "entries")
+    lo, hi = F.col("burr_min"), F.col("burr_max")
+
+    def passes(e):
+        v = F.get(e["values"], 0)
+        return F.coalesce(F.isnan(lo) | F.isnan(hi) | (gt(v, lo) & lt(v, hi)), F.lit(True))
+
+    held = F.array_max(F.transform(F.filter("_usable", lambda e: ~passes(e)), lambda e: e["time"])) + seq.HOLD_MS
+    last = F.get("_usable", F.size("_usable") - 1)
+    p = seq.in_stretches(p, ARRIVAL[:-1], held, F.when(passes(last), last["time"]), cut_after=True, slice_ms=slice_ms)
     r = (unpack(p, [*KEY, "ingest_ms", "burr_min", "burr_max"]).filter(F.size("values") > 0)
          .withColumn("v", first_value()))
     ordered = r.select(*seq.HOLD_INPUT).sortWithinPartitions("sensor_id", *ARRIVAL)
@@ -64,9 +75,13 @@ def zero_and_grade(despiked: DataFrame, changes: DataFrame) -> DataFrame:
     Status and configuration are those in force at the emitting packet's
     ingest time.  Unconfigured readings keep their arrival level and are not graded.
     """
-    d = cfg.attach_status(despiked, changes, at="emit_ingest_ms")
+    return graded_by_emitter(cfg.attach_status(despiked, changes, at="emit_ingest_ms"), changes)
+
+
+def graded_by_emitter(despiked: DataFrame, changes: DataFrame) -> DataFrame:
+    """Despiked readings zeroed and graded under the configuration in force for their emitting packet."""
     iv = cfg.validity(cfg.bridge_events(changes))
-    d = cfg.attach_asof(d, iv, "sensor_id", "emit_ingest_ms", BRIDGE_FIELDS)
+    d = cfg.attach_asof(despiked, iv, "sensor_id", "emit_ingest_ms", BRIDGE_FIELDS)
     graded = F.col("config_change_id").isNotNull()
     value = gr.zeroed_value(F.col("value"), F.col("zero"))
     return (d.withColumn("graded", graded)
@@ -107,6 +122,22 @@ def alarm_feed(processed_rows: DataFrame) -> DataFrame:
     return seq.throttle_alarms(a, order)
 
 
+MARKED_COLUMNS = [*KEY, "pos", "rtime", "time", "value", "graded", "level", "alarm"]
+
+
+def marked_alarms(packets: DataFrame, changes: DataFrame, slice_ms: int = seq.SLICE_MS) -> DataFrame:
+    """All despiked and graded readings whatever the device status; ``alarm`` marks those that throttling lets through."""
+    g = graded_by_emitter(despike(packets, changes, slice_ms), changes).select(
+        *KEY, "pos", "ingest_ms", F.col("emit_rtime").alias("rtime"), "time", "value", "graded", "level",
+        (F.col("graded") & (F.col("level") > 0)).alias("alarm"))
+    return seq.throttle_alarms(g, ARRIVAL, mark="alarm", slice_ms=slice_ms).select(*MARKED_COLUMNS)
+
+
+def bridge_hot_sensor_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bridge readings of traffic in which one sensor dominates, despiked, graded and throttled by several tasks."""
+    return marked_alarms(read_table(spark, data_dir, "skewed_packets"), read_table(spark, data_dir, "config_changes"))
+
+
 def _routed(status):
     return status.isNull() | status.isin("3", "2")
 

@@ -1,5 +1,7 @@
 """Hand-traced cases of the per-sensor sequential operators and the water three-point test."""
 
+import random
+
 from pyspark.sql import functions as F
 
 from gaugeline.plans import bridge, water
@@ -126,3 +128,38 @@ def test_throttle_keeps_sensors_apart(spark):
     got = seq.throttle_alarms(df, ["ingest_ms", "pos"])
     assert sorted((r.sensor_id, r.time) for r in got.collect()) == [("A", 0), ("B", 0)]
     assert got.filter(F.col("sensor_id") == "A").count() == 1
+
+
+def test_divided_series_equal_one_pass(spark):
+    """A random series with spikes, stalled clocks and replays gives the same rows however often it is divided."""
+    rng = random.Random(3)
+    rows, t = [], 0
+    for k in range(600):
+        entries = []
+        for _ in range(rng.randint(0, 3)):
+            t += rng.choice([-300, 0, 400, 900, 2500])
+            entries.append((t, 0, [rng.choice([1, 2, 3, 4, 30, -30])] if rng.random() < 0.95 else []))
+        rows.append(("S1" if k % 3 else "S2", "tlm.bridge.a", k, 1_000_000 + 500 * k, t + 50, entries, "PV"))
+    doc = {"bridge_dynamic": {"burrMin": -10, "burrMax": 10, "zero": 0}, "bridge_fixation": {}}
+    p, c = packets(spark, rows + rows[::7]), changes(spark, [(1, "S1", "bridge", "added", doc, 0)])
+    columns = [x for x in bridge.despike(p, c).columns if x != "emit_seq"]
+    whole = bridge.despike(p, c, slice_ms=10 ** 12)
+    divided = bridge.despike(p, c, slice_ms=5_000)
+    assert sorted(whole.select(columns).collect()) == sorted(divided.select(columns).collect())
+    coalesce = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(coalesce, "false")
+    try:
+        assert divided.filter("sensor_id = 'S1'").select(F.spark_partition_id()).distinct().count() > 1
+    finally:
+        spark.conf.unset(coalesce)
+
+    r = whole.select(*bridge.KEY, "pos", "ingest_ms", F.col("emit_rtime").alias("rtime"), "time", (F.col("value") > 2).alias("alarm"))
+    expected, nxt = [], {}
+    for x in sorted(r.collect(), key=lambda x: (x.ingest_ms, x.pos)):
+        if x.alarm and x.rtime > nxt.get(x.sensor_id, -10 ** 9):
+            nxt[x.sensor_id] = x.time + seq.ALARM_SPACING_MS
+            expected.append((x.kafka_offset, x.pos))
+    for slice_ms in (7_000, 10 ** 12):
+        marked = seq.throttle_alarms(r, bridge.ARRIVAL, mark="alarm", slice_ms=slice_ms)
+        assert marked.count() == r.count()
+        assert sorted((x.kafka_offset, x.pos) for x in marked.filter("alarm").collect()) == sorted(expected)
