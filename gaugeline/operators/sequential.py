@@ -312,8 +312,13 @@ def throttle(batches: Iterator[pd.DataFrame], spacing_ms: int = ALARM_SPACING_MS
 
 
 def throttle_alarms(alarms: DataFrame, order: list[str], spacing_ms: int = ALARM_SPACING_MS, mark: str | None = None,
-                    slice_ms: int = SLICE_MS) -> DataFrame:
-    """Throttles alarms (with ``sensor_id``, ``rtime``, ``time``) per sensor in the given arrival order."""
+                    slice_ms: int | None = SLICE_MS) -> DataFrame:
+    """Throttles alarms (with ``sensor_id``, ``rtime``, ``time``) per sensor in the given arrival order.
+
+    Without ``slice_ms`` each sensor's alarms stay in one task, which plans
+    faster and suits alarms that are few among the readings.
+    """
     alarm = F.lit(True) if mark is None else F.col(mark)
-    ordered = in_stretches(alarms, order, F.when(alarm, F.col("time") + spacing_ms), F.when(alarm, F.col("rtime")), slice_ms=slice_ms)
+    ordered = in_order(alarms, "sensor_id", order) if slice_ms is None else in_stretches(
+        alarms, order, F.when(alarm, F.col("time") + spacing_ms), F.when(alarm, F.col("rtime")), slice_ms=slice_ms)
     return ordered.mapInPandas(lambda it: throttle(it, spacing_ms, mark), alarms.schema)

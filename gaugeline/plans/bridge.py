@@ -119,7 +119,7 @@ def alarm_feed(processed_rows: DataFrame) -> DataFrame:
     a = (processed_rows.filter(F.col("graded") & (F.col("level") > 0))
          .withColumn("rtime", F.col("emit_rtime")))
     order = ["emit_ingest_ms", "emit_topic", "emit_partition", "emit_offset", "pos", "kafka_offset"]
-    return seq.throttle_alarms(a, order)
+    return seq.throttle_alarms(a, order, slice_ms=None)
 
 
 MARKED_COLUMNS = [*KEY, "pos", "rtime", "time", "value", "graded", "level", "alarm"]
