@@ -18,7 +18,7 @@ def stored(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def short_batches(spark: SparkSession, rows: int = 2000) -> None:
+def short_batches(spark: SparkSession, rows: int = 1000) -> None:
     """Let Arrow batches of this session hold fewer rows: long texts would make them large for workers and executors."""
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(rows))
 

@@ -18,6 +18,8 @@ from gaugeline.llm.words import FOLD, distinct, hash_spans, spans_of
 
 SLOTS = 1 << 20
 ROOM = 1 << 22
+#: Bytes of text that are hashed at a time.
+PART_BYTES = 1 << 18
 
 
 def tokenizer_text(path: str | None = None) -> str:
@@ -79,6 +81,16 @@ class WordEncoder:
 
     def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """All ids of the rows, their number for each row, and the numbers of the words with the row of each."""
+        parts, first = [], 0
+        while first < len(offsets) - 1:
+            end = max(int(np.searchsorted(offsets, offsets[first] + PART_BYTES, "right")) - 1, first + 1)
+            parts.append(self._encode(data[offsets[first]:offsets[end]], offsets[first:end + 1] - offsets[first]))
+            first = end
+        ids, sizes, hashes, words = map(np.concatenate, zip(*parts))
+        return ids, sizes, distinct(hashes)[2], np.repeat(np.arange(len(words)), words)
+
+    def _encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Ids of a few rows, their number for each row, the hashes of the words, and the number of words in each row."""
         starts, ends = self._spans(data, offsets)
         hashes = hash_spans(data, starts, ends)
         keys, first, number = distinct(hashes)
@@ -105,7 +117,7 @@ class WordEncoder:
         ids = store[np.repeat(at[number] - (until - sizes), sizes) + np.arange(until[-1] if len(until) else 0)]
         of_row = np.searchsorted(starts, offsets)
         row_ends = np.concatenate(([0], until))[of_row]
-        return ids, np.diff(row_ends), number, np.repeat(np.arange(len(offsets) - 1), np.diff(of_row))
+        return ids, np.diff(row_ends), hashes, np.diff(of_row)
 
 
 _ENCODERS: dict[int, WordEncoder] = {}

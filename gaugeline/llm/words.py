@@ -12,6 +12,7 @@ letters are folded while hashing; pass lower-cased text to fold the others.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -19,7 +20,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 18
 _ODD = 0x9E3779B97F4A7C15
 _MASK = (1 << 64) - 1
 
@@ -62,7 +63,7 @@ class _Powers:
 
     def get(self, n: int) -> tuple[np.ndarray, np.ndarray]:
         if len(self.up) < n:
-            size = max(n, 2 * BLOCK_BYTES)
+            size = max(n, BLOCK_BYTES) * 9 // 8
             for name, base in (("up", _ODD), ("down", pow(_ODD, -1, 1 << 64))):
                 steps = np.full(size, base & _MASK, np.uint64)
                 steps[0] = 1
@@ -92,6 +93,14 @@ class Words:
         return np.repeat(np.arange(len(self.counts)), self.counts)
 
 
+def give_back() -> None:
+    """Return freed memory to the system; idle workers would otherwise keep it next to their executor."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
 def text_blocks(texts: pa.Array | pa.ChunkedArray, max_bytes: int = BLOCK_BYTES, lower: bool = False
                 ) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """Yield (first row, end row, bytes, offsets) of row ranges of about ``max_bytes``; a longer text comes alone.
@@ -115,6 +124,8 @@ def text_blocks(texts: pa.Array | pa.ChunkedArray, max_bytes: int = BLOCK_BYTES,
         else:
             yield first, end, raw[offsets[first]:offsets[end]], offsets[first:end + 1] - offsets[first]
         first = end
+    if offsets[-1] - offsets[0] > max_bytes:
+        give_back()
 
 
 def _without_punctuation(data: np.ndarray, inside: np.ndarray) -> None:
