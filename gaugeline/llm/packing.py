@@ -26,7 +26,6 @@ from gaugeline.llm.words import ranges, text_blocks
 WINDOW = 4096
 SHARD_BYTES = 2 << 20
 END = 2
-QUERY_WORDS = 32
 K1, B = 1.2, 0.75
 PIECES = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long")
 
@@ -43,17 +42,14 @@ class ShardIndex:
         length = np.bincount(row, times, documents)
         weight = idf[word] * times * (K1 + 1) / (times + K1 * (1 - B + B * length[row] / max(length.mean(), 1)))
         self.documents = documents
-        self.row_at, self.row_words, self.row_weights = np.searchsorted(row, np.arange(documents + 1)), word, weight
+        self.row_at, self.row_words = np.searchsorted(row, np.arange(documents + 1)), word
         order = np.argsort(word, kind="stable")
         self.word_at = np.concatenate(([0], np.cumsum(found)))
         self.posting_rows, self.posting_weights = row[order], weight[order]
 
     def nearest(self, seed: int, used: np.ndarray, wanted: int) -> np.ndarray:
-        """Unused documents that share the seed's weightiest words, best first."""
-        own = slice(self.row_at[seed], self.row_at[seed + 1])
-        words = self.row_words[own]
-        if len(words) > QUERY_WORDS:
-            words = words[np.argpartition(-self.row_weights[own], QUERY_WORDS)[:QUERY_WORDS]]
+        """Unused documents that share words with the seed, best first; every word of the seed counts."""
+        words = self.row_words[self.row_at[seed]:self.row_at[seed + 1]]
         hits = ranges(self.word_at[words], self.word_at[words + 1])
         scores = np.bincount(self.posting_rows[hits], self.posting_weights[hits], self.documents)
         scores[used] = 0

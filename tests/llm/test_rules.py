@@ -141,6 +141,14 @@ def test_packing_places_every_token_once(spark):
     assert packing.packed(docs(spark, []), definition).count() == 0
 
 
+def test_a_seed_with_many_words_of_its_own_finds_its_neighbours():
+    """Document 0 shares ten words with document 2; a hundred others are its own."""
+    words = np.concatenate((np.arange(110), np.arange(200, 300), np.arange(100, 110), np.arange(300, 400)))
+    rows = np.repeat([0, 1, 2, 3], [110, 100, 10, 100])
+    used = np.array([True, False, False, False])
+    assert packing.ShardIndex(words, rows, 4).nearest(0, used, 3).tolist() == [2]
+
+
 ITEMS = ["Which river crosses the old town of Arlen and feeds the mill pond there? It is the Vessel.",
          "one two three four five six seven", None, "...", "A single longer sentence about nothing in particular at all"]
 
