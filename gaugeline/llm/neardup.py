@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugeline.llm.components import components, stored, with_hint
-from gaugeline.llm.words import Words, hash_words, mix, ranges, shingles, text_blocks
+from gaugeline.llm.words import Words, hash_words, mix, ranges, shingles, text_blocks, word_documents
 
 WIDTH = 5
 SIMILARITY = 0.8
@@ -58,25 +58,8 @@ class WordWeights:
 
 def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Documents of this task for each word, in parts of bounded size."""
-    waiting, size = [], 0
-
-    def part() -> pa.RecordBatch:
-        words, counts = np.unique(np.concatenate(waiting), return_counts=True)
-        return pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(counts)], ["word", "documents"])
-
-    for batch in batches:
-        for _, _, data, offsets in text_blocks(batch.column(0), lower=True):
-            found = hash_words(data, offsets)
-            row = found.rows.astype(np.uint64)
-            order = np.sort((found.hashes & ~np.uint64((1 << 20) - 1)) | (row & np.uint64((1 << 20) - 1)))
-            own = order[np.concatenate(([True], order[1:] != order[:-1]))] if len(order) else order
-            waiting.append(own & ~np.uint64((1 << 20) - 1))
-            size += len(own)
-            if size > 2_000_000:
-                yield part()
-                waiting, size = [], 0
-    if size:
-        yield part()
+    found = (hash_words(data, offsets) for batch in batches for _, _, data, offsets in text_blocks(batch.column(0), lower=True))
+    yield from word_documents((f.hashes, f.rows) for f in found)
 
 
 def word_weights(docs: DataFrame, text: str) -> WordWeights:

@@ -79,15 +79,20 @@ class WordEncoder:
         cuts = cuts[~np.isin(cuts, offsets)]
         return np.sort(np.concatenate((starts, cuts))), np.sort(np.concatenate((ends, cuts)))
 
+    def words(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The hashes of the rows' words, and the number of words in each row."""
+        starts, ends = self._spans(data, offsets)
+        return hash_spans(data, starts, ends), np.diff(np.searchsorted(starts, offsets))
+
     def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """All ids of the rows, their number for each row, and the numbers of the words with the row of each."""
+        """All ids of the rows, their number for each row, and the hashes of the words with the row of each."""
         parts, first = [], 0
         while first < len(offsets) - 1:
             end = max(int(np.searchsorted(offsets, offsets[first] + PART_BYTES, "right")) - 1, first + 1)
             parts.append(self._encode(data[offsets[first]:offsets[end]], offsets[first:end + 1] - offsets[first]))
             first = end
         ids, sizes, hashes, words = map(np.concatenate, zip(*parts))
-        return ids, sizes, distinct(hashes)[2], np.repeat(np.arange(len(words)), words)
+        return ids, sizes, hashes, np.repeat(np.arange(len(words)), words)
 
     def _encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """Ids of a few rows, their number for each row, the hashes of the words, and the number of words in each row."""

@@ -219,3 +219,27 @@ def shingles(words: Words, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarr
         longer = out * np.uint64(_ODD) + padded[first + k]
         out = np.where(room > k, longer, out)
     return mix(out), first, counts
+
+
+def word_documents(blocks: Iterator[tuple[np.ndarray, np.ndarray]]) -> Iterator[pa.RecordBatch]:
+    """Documents that have each word, from blocks of word hashes and their rows, in parts of bounded size.
+
+    Words are told apart by the upper 44 bits of their hashes.
+    """
+    low = np.uint64((1 << 20) - 1)
+    waiting, size = [], 0
+
+    def part() -> pa.RecordBatch:
+        words, counts = np.unique(np.concatenate(waiting), return_counts=True)
+        return pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(counts)], ["word", "documents"])
+
+    for hashes, rows in blocks:
+        order = np.sort((hashes & ~low) | (rows.astype(np.uint64) & low))
+        own = order[np.concatenate(([True], order[1:] != order[:-1]))] if len(order) else order
+        waiting.append(own & ~low)
+        size += len(own)
+        if size > 2_000_000:
+            yield part()
+            waiting, size = [], 0
+    if size:
+        yield part()

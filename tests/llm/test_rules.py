@@ -146,7 +146,25 @@ def test_a_seed_with_many_words_of_its_own_finds_its_neighbours():
     words = np.concatenate((np.arange(110), np.arange(200, 300), np.arange(100, 110), np.arange(300, 400)))
     rows = np.repeat([0, 1, 2, 3], [110, 100, 10, 100])
     used = np.array([True, False, False, False])
-    assert packing.ShardIndex(words, rows, 4).nearest(0, used, 3).tolist() == [2]
+    idf = np.where(np.arange(400) // 10 == 10, 1.0, 2.0)
+    assert packing.ShardIndex(words, rows, 4, idf).nearest(0, used, 3).tolist() == [2]
+
+
+def test_related_documents_are_packed_together_wherever_they_lie(spark, monkeypatch):
+    """Eight subjects take turns in the input, each with words of its own; windows hold one subject, but for those at borders."""
+    monkeypatch.setattr(packing, "SHARD_BYTES", 64 << 10)
+    rng = np.random.default_rng(6)
+    texts = [" ".join(f"{'abcdefgh'[i % 8]}{w}" for w in rng.integers(0, 40, 300)) for i in range(800)]
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "10")
+    try:
+        found = packing.packed(docs(spark, texts), tokens.tokenizer_text()).collect()
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert {r.doc_id for r in found} == set(range(800))
+    subjects = defaultdict(lambda: np.zeros(8))
+    for r in found:
+        subjects[r.sequence_id][r.doc_id % 8] += r.length
+    assert sum(s.max() for s in subjects.values()) > 0.8 * sum(s.sum() for s in subjects.values())
 
 
 ITEMS = ["Which river crosses the old town of Arlen and feeds the mill pond there? It is the Vessel.",
