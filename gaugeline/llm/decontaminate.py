@@ -8,7 +8,8 @@ by the weight of all its words.
 Most passages are given up by bounds, as in the published WAND and MaxScore
 methods: first by the largest weight of each word in any item, then by its
 largest weight in a block of items; the rest are scored exactly.  Retrieved
-items count when the passage also holds their question and their answer.
+items count when the passage also holds their question and their answer; one
+changed word hides neither.
 """
 
 from __future__ import annotations
@@ -22,14 +23,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaugeline.llm.words import Words, hash_words, ranges, shingles, text_blocks
+from gaugeline.llm.words import Words, hash_words, mix, ranges, text_blocks
 
 K1, B = 1.2, 0.75
 #: Share of an item's own BM25 weight that a passage must reach.
 LEAST_SCORE = 0.7
-#: Share of the question's and of the answer's five-word shingles that the passage must hold.
+#: Share of the question's and of the answer's words that the passage must hold, apart from one changed word.
 OVERLAP = 0.8
-WIDTH = 5
 #: Items of one block, and of one index; more items make more indexes.
 BLOCK, ITEMS = 8, 20_000
 SHORTEST = 64
@@ -90,8 +90,7 @@ class ItemIndex:
         self.parts = []
         for side in zip(*parts):
             own = _words(side)
-            hashes, _, counts = shingles(own, WIDTH)
-            self.parts.append(np.split(hashes, np.cumsum(counts)[:-1]))
+            self.parts.append(np.split(own.hashes, np.cumsum(own.counts)[:-1]))
 
     def numbers(self, hashes: np.ndarray) -> np.ndarray:
         """The index's word numbers of the hashes that it has."""
@@ -148,26 +147,33 @@ class ItemIndex:
             for row, first, end in self.passages(found):
                 own = found.hashes[first:end]
                 items, scores = self.retrieve(own)
-                if len(items):
-                    held = shingles(Words(own, own, own, np.array([len(own)])), WIDTH)[0]
-                    short = {n: shingles(Words(own, own, own, np.array([len(own)])), n)[0] for n in range(1, WIDTH)}
                 for item, score in zip(items.tolist(), scores.tolist()):
-                    sides = [self._overlap(p[item], held, short) for p in self.parts]
-                    if min(sides) >= OVERLAP:
+                    question, answer = (p[item] for p in self.parts)
+                    in_pairs, alone = _held_in_pairs(question, own), np.isin(answer, own)
+                    # A changed word can take one neighbour with it where words count in pairs.
+                    if _enough(in_pairs, 2) and _enough(alone, 1) and (alone.any() or not len(alone)):
+                        sides = (float(x.mean()) if len(x) else 1.0 for x in (in_pairs, alone))
                         best[row, item] = max(best.get((row, item), (0.0,)), (min(score, 1.0), *sides))
             for (row, item), values in sorted(best.items()):
                 out.setdefault(start + row, []).append((int(self.ids[item]), *values))
         return out
 
-    @staticmethod
-    def _overlap(wanted: np.ndarray, held: np.ndarray, short: dict[int, np.ndarray]) -> float:
-        """Share of the shingles that a passage has; a part of fewer than five words is one shorter shingle."""
-        if not len(wanted):
-            return 1.0
-        share = float(np.isin(wanted, held).mean())
-        if len(wanted) == 1 and share < 1:
-            share = float(any(wanted[0] in s for s in short.values()))
-        return share
+
+def _held_in_pairs(wanted: np.ndarray, held: np.ndarray) -> np.ndarray:
+    """Which words of a text a passage has together with the word before or after; a single word stands alone."""
+    if len(wanted) < 2:
+        return np.isin(wanted, held)
+    pairs = np.isin(_pairs(wanted), _pairs(held))
+    return np.append(pairs, False) | np.insert(pairs, 0, False)
+
+
+def _pairs(words: np.ndarray) -> np.ndarray:
+    return mix(words[:-1]) + words[1:]
+
+
+def _enough(held: np.ndarray, changed: int) -> bool:
+    """Whether a passage holds a part but for ``changed`` words or a small share."""
+    return len(held) - int(held.sum()) <= max(changed, (1 - OVERLAP) * len(held) + 1e-9)
 
 
 def item_indexes(items: DataFrame) -> list[ItemIndex]:

@@ -7,6 +7,7 @@ from collections import defaultdict
 from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -182,6 +183,15 @@ def test_leaks_are_found_whole_and_only_then(spark):
     assert docs(spark, texts).select(F.size(none).alias("n")).agg(F.sum("n")).first()[0] == 0
 
 
+def test_no_single_changed_word_hides_an_item():
+    """Copies of an item in which one word was replaced for the test; the question alone is no leak."""
+    index = decontaminate.ItemIndex([7, 8], [ITEMS[0], ITEMS[4]])
+    words = ITEMS[0].split()
+    edited = [" ".join(["before", *words[:k], "changed" + "." * words[k].endswith("."), *words[k + 1:], "after"]) for k in range(len(words))]
+    found = index.matches(pa.array([*edited, ITEMS[0].split("?")[0]]))
+    assert {row: [x[0] for x in items] for row, items in found.items()} == {k: [7] for k in range(len(words))}
+
+
 def test_components_and_hints(spark):
     links = [(i, i + 1) for i in range(1, 40)] + [(100, 101), (101, 100), (50, 50)]
     roots = {r.node: r.root for r in components(spark, spark.createDataFrame(links, "a long, b long")).collect()}
