@@ -96,6 +96,19 @@ def test_word_order_matters_to_the_masked_model(spark):
     assert all(tuple(whole[i]) == (0, 0.0) for i in (900, 901, 902))
 
 
+def test_words_that_share_a_token_weigh_by_their_own_counts(spark, monkeypatch):
+    """With few tokens, 'zimmo' and 'zummo' share one; the first is thirty times as frequent."""
+    monkeypatch.setattr(likelihood, "GROUPS", 9)
+    common = [f"w{i}x" for i in range(9 * 9 - likelihood.SHARED - 1)]
+    table = spark.createDataFrame([(" ".join(common * 50 + ["zimmo"] * 30 + ["zummo"]),)], "text string")
+    words = likelihood.vocabulary(spark, table)
+    _, _, data, offsets = next(text_blocks(pa.array(["zimmo zummo w3x"])))
+    tokens, shares = words.look_up(data, hash_words(data, offsets))
+    assert tokens[0] == tokens[1] <= likelihood.SHARED < tokens[2]
+    assert np.allclose(np.exp(shares), [30 / 31, 1 / 31, 1])
+    assert likelihood.group_count(10 ** 9) > 2 * likelihood.group_count(10 ** 6)
+
+
 def test_near_copies_share_a_class_and_others_do_not(spark):
     rng = random.Random(4)
     fresh = lambda n: [f"{invented(rng, 'xb', 1)}{rng.randrange(10 ** 6)}" for _ in range(n)]
