@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 CELLS = 16
 #: Vectors and queries that meet in one task.
 BLOCK, QUERIES = 16_384, 2_048
-#: Exact vectors read first for each query.
+#: Exact vectors read first for each query, at least.
 FIRST = 32
 FOUND = "query_id long, vec_id long, score long"
 
@@ -31,12 +31,12 @@ def block_top(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, queri
     cells = np.minimum((vectors - low) // width, CELLS - 1).astype(np.uint8)
     # A cell's borders, a little wider than they are, so that rounding never loses a vector.
     under, over = low + cells * width - 1e-6, low + (cells + 1) * width + 1e-6
-    out = []
+    out, start = [], max(FIRST, k + 1)
     for at in range(0, len(queries), 64):
         part = queries[at:at + 64]
         bounds = np.maximum(part, 0) @ over.T + np.minimum(part, 0) @ under.T
         bounds[query_ids[at:at + 64, None] == ids[None]] = -np.inf
-        first = np.argpartition(-bounds, FIRST, axis=1)[:, :FIRST] if len(ids) > FIRST else np.tile(np.arange(len(ids)), (len(part), 1))
+        first = np.argpartition(-bounds, start, axis=1)[:, :start] if len(ids) > start else np.tile(np.arange(len(ids)), (len(part), 1))
         for q, query in enumerate(part):
             near = first[q][np.isfinite(bounds[q, first[q]])]
             if not len(near):

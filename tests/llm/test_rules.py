@@ -116,6 +116,15 @@ def test_nearest_vectors_are_exact(spark):
     assert 900 not in got and 950 not in got
 
 
+def test_many_nearest_vectors_of_a_block_are_exact():
+    vectors = np.random.default_rng(1).integers(-20, 20, (300, 6)).astype(float)
+    ids = np.arange(300)
+    _, found, scores = nearest.block_top(ids, vectors, ids[:1], vectors[:1], 50)
+    own = vectors @ vectors[0]
+    want = np.lexsort((ids[1:], -own[1:]))[:50] + 1
+    assert found.tolist() == want.tolist() and scores.tolist() == own[want].tolist()
+
+
 def test_packing_places_every_token_once(spark):
     # Made-up texts, among them one with a special token written out and one longer than a window.
     texts = ["The cat's hat, the HAT.", None, "", "Ünï—code… é <|endoftext|> x", "long text of words " * 3000, "same", "same"] * 3
