@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from gaugeline.session import work_dir
 
+BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
 
 def stored(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     """Write a table to the session's shared folder and read it back.
@@ -20,7 +22,7 @@ def stored(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
 
 def short_batches(spark: SparkSession, rows: int = 1000) -> None:
     """Let Arrow batches of this session hold fewer rows: long texts would make them large for workers and executors."""
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(rows))
+    spark.conf.set(BATCH_ROWS, str(rows))
 
 
 def with_hint(df: DataFrame, key: str, keys: DataFrame, into: str) -> DataFrame:

@@ -90,10 +90,12 @@ class ShardIndex:
 
     def __init__(self, words: np.ndarray, rows: np.ndarray, documents: int, idf: np.ndarray) -> None:
         count = max(len(idf), 1)
-        pairs, times = np.unique(rows.astype(np.int64) * count + words, return_counts=True)
+        length = np.bincount(rows, minlength=documents)
+        # A word that occurs once leads to no other document; it only counts in its document's length.
+        shared = np.bincount(words, minlength=count)[words] > 1
+        pairs, times = np.unique(rows[shared].astype(np.int64) * count + words[shared], return_counts=True)
         row, word = pairs // count, pairs % count
         found = np.bincount(word, minlength=count)
-        length = np.bincount(row, times, documents)
         weight = idf[word] * times * (K1 + 1) / (times + K1 * (1 - B + B * length[row] / max(length.mean(), 1)))
         self.documents = documents
         self.row_at, self.row_words = np.searchsorted(row, np.arange(documents + 1)), word

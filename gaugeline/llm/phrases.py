@@ -86,6 +86,11 @@ def numbered_words(docs: DataFrame, lang: str = "lang", text: str = "text") -> D
     return docs.select(F.coalesce(F.col(lang), F.lit(UNKNOWN)).alias("lang"), F.col(text).alias("text")).mapInArrow(_numbered, WORDS)
 
 
+def _values(cell: pa.Scalar, kind: type) -> np.ndarray:
+    """Numbers of a binary value, where they lie in the batch."""
+    return np.frombuffer(cell.as_buffer(), kind)
+
+
 # ------------------------------------------------------------------ sets of phrases as bit maps
 
 def _turned(words: list[np.ndarray]) -> np.ndarray:
@@ -125,10 +130,10 @@ def word_counts(words: DataFrame) -> DataFrame:
     """Occurrences of each word: w1, lang and n."""
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for lang, codes, own in zip(*(c.to_pylist() for c in batch.columns)):
-                own = np.frombuffer(own, np.int64)
-                n = np.bincount(np.frombuffer(codes, np.int32), minlength=len(own) + 1)[1:]
-                yield pa.RecordBatch.from_arrays([pa.array(own), pa.array([lang] * len(own)), pa.array(n)], ["w1", "lang", "n"])
+            for i in range(batch.num_rows):
+                codes, own = (_values(batch.column(c)[i], k) for c, k in ((1, np.int32), (2, np.int64)))
+                n = np.bincount(codes, minlength=len(own) + 1)[1:]
+                yield pa.RecordBatch.from_arrays([pa.array(own), pa.repeat(batch.column(0)[i], len(own)), pa.array(n)], ["w1", "lang", "n"])
     one = words.select("lang", "codes", "words").mapInArrow(count, "w1 long, lang string, n long")
     return one.groupBy("w1", "lang").agg(F.sum("n").alias("n"))
 
@@ -144,10 +149,10 @@ def phrase_counts(words: DataFrame, length: int, frequent: np.ndarray, begun: np
     names = [f"w{i + 1}" for i in range(length)]
     shared = words.sparkSession.sparkContext.broadcast((frequent, begun))
 
-    def found(codes: bytes, own: bytes) -> np.ndarray:
+    def found(codes: np.ndarray, own: np.ndarray) -> np.ndarray:
         """One column for each phrase, its words below each other."""
         frequent, begun = shared.value
-        h = np.concatenate((np.zeros(1, np.uint64), np.frombuffer(own, np.uint64)))[np.frombuffer(codes, np.int32)]
+        h = np.concatenate((np.zeros(1, np.uint64), own))[codes]
         if len(h) < length:
             return np.zeros((length, 0), np.uint64)
         windows = np.lib.stride_tricks.sliding_window_view(h, length).T
@@ -173,8 +178,8 @@ def phrase_counts(words: DataFrame, length: int, frequent: np.ndarray, begun: np
             return pa.RecordBatch.from_arrays([*(pa.array(x[at].view(np.int64)) for x in w), pa.array(np.bincount(which))], [*names, "n"])
 
         for batch in batches:
-            for codes, own in zip(*(c.to_pylist() for c in batch.columns)):
-                waiting.append(found(codes, own))
+            for i in range(batch.num_rows):
+                waiting.append(found(_values(batch.column(0)[i], np.int32), _values(batch.column(1)[i], np.uint64)))
                 size += waiting[-1].shape[1]
                 if size > TOGETHER:
                     yield counted()
@@ -303,7 +308,7 @@ def _named(found: DataFrame, words: DataFrame, singles: DataFrame, wanted: int)
     def names(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(batch.num_rows):
-                own = np.frombuffer(batch.column(0)[i].as_py(), np.uint64)
+                own = _values(batch.column(0)[i], np.uint64)
                 at = np.flatnonzero(_held(shared.value, [own]))
                 yield pa.RecordBatch.from_arrays([pa.array(own[at].view(np.int64)), batch.column(1)[i].values.take(pa.array(at))], ["w1", "name"])
 

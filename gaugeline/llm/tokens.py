@@ -34,12 +34,12 @@ class WordEncoder:
     def __init__(self, definition: str) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(definition)
-        blank, letter = np.zeros(256, bool), np.zeros(256, bool)
-        blank[[9, 10, 13, 32]] = True
-        letter[65:91] = letter[97:123] = True
-        self.blank, self.letter = blank, letter
-        self.mark = ~(blank | letter) & (np.arange(256) > 32) & (np.arange(256) < 127)
-        self.mark[48:58] = False
+        # Kinds of bytes: 0 blank, 1 letter, 2 mark, 3 other.
+        self.kinds = np.full(256, 3, np.uint8)
+        self.kinds[33:127] = 2
+        self.kinds[48:58] = 3
+        self.kinds[65:91] = self.kinds[97:123] = 1
+        self.kinds[[9, 10, 13, 32]] = 0
         # Byte-level vocabularies write each byte as a character: itself where it prints, else one from 256 on.
         prints = [b for b in range(256) if 33 <= b <= 126 or 161 <= b <= 172 or b >= 174]
         hidden = [b for b in range(256) if b not in prints]
@@ -72,12 +72,12 @@ class WordEncoder:
         self.end = 0
 
     def _spans(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        starts, ends = spans_of(~self.blank[data], offsets)
+        kinds = self.kinds[data]
         if b"<|" in data.tobytes():  # a special token must stay whole
-            return starts, ends
-        cuts = np.flatnonzero(self.letter[data[:-1]] & self.mark[data[1:]]) + 1
-        cuts = cuts[~np.isin(cuts, offsets)]
-        return np.sort(np.concatenate((starts, cuts))), np.sort(np.concatenate((ends, cuts)))
+            return spans_of(kinds != 0, offsets)
+        cuts = np.zeros(len(data), bool)
+        cuts[:-1] = (kinds[:-1] == 1) & (kinds[1:] == 2)
+        return spans_of(kinds != 0, offsets, cuts)
 
     def words(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The hashes of the rows' words, and the number of words in each row."""

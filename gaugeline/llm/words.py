@@ -137,10 +137,12 @@ def _without_punctuation(data: np.ndarray, inside: np.ndarray) -> None:
             inside[at + k] = False
 
 
-def spans_of(inside: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Starts and ends of the runs of true bytes; a run never crosses a row's border."""
+def spans_of(inside: np.ndarray, offsets: np.ndarray, cuts: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Starts and ends of the runs of true bytes; a run never crosses a row's border, nor goes on behind a byte marked in ``cuts``."""
     n = len(inside)
     edge = np.zeros(n + 1, bool)
+    if cuts is not None:
+        edge[1:n + 1] = cuts
     edge[offsets] = True
     before = np.empty(n, bool)
     before[:1] = False
