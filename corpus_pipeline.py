@@ -13,14 +13,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugeline.llm import decontaminate, language, neardup, packing, pii, tokens
-from gaugeline.llm.components import short_batches, stored
+from gaugeline.llm.components import BATCH_ROWS, short_batches, stored
+
+#: Score from which on a predicted language replaces another one.
+SURE = 0.99
 
 
 def with_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents whose text has a language; those without any letter go."""
+    """Documents whose text has a letter, with the language of their text.
+
+    The prediction fills a missing ``lang`` and replaces one that it contradicts
+    with near certainty.  Without any labelled document there is nothing to
+    learn from: the texts stay, with the ``lang`` they have.
+    """
     short_batches(spark)
     net = language.fitted_net(docs, F.lit(True))
-    return docs.where(language.predicted_language(F.col("text"), net)["lang"] != language.UNKNOWN)
+    found = docs.where(F.col("text").rlike(r"\p{L}"))
+    if net is None:
+        return found
+    found = found.select(F.struct("*").alias("row"), language.predicted_language(F.col("text"), net).alias("p"))
+    lang = F.when(F.col("row.lang").isNull() | (F.col("p.score") >= SURE), F.col("p.lang")).otherwise(F.col("row.lang"))
+    return found.select(*[lang.alias(c) if c == "lang" else F.col(f"row.`{c}`") for c in docs.columns])
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -58,8 +71,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply all stages to the documents table and return the packed pieces."""
+    """Apply all stages to the documents table and return the packed pieces.
+
+    Null and empty texts leave in the first stage, repeated ones in the second;
+    an empty table gives no pieces.  The session's settings are as before afterwards.
+    """
     docs = spark.read.parquet(os.path.join(data_dir, "documents.parquet"))
-    for name, stage in STAGES:
-        docs = stored(spark, stage(spark, docs, data_dir), name.replace(" ", "-"))
+    rows = spark.conf.get(BATCH_ROWS)
+    try:
+        for name, stage in STAGES:
+            docs = stored(spark, stage(spark, docs, data_dir), name.replace(" ", "-"))
+    finally:
+        spark.conf.set(BATCH_ROWS, rows)
     return docs
