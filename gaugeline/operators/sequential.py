@@ -13,20 +13,22 @@ one open hold).
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gaugeline.functions.columns import gt, lt
+from gaugeline.operators.series import SLICE, SLICE_MS, with_earlier
+
 # Readings within this many milliseconds of sample time after an out-of-band
 # reading are held back before the hold is repaired or released.
 HOLD_MS = 2_000
 # After an emitted alarm, a sensor's further alarms are suppressed this long.
 ALARM_SPACING_MS = 10_000
-# A sensor's series may be divided once in every span of this much arrival time.
-SLICE_MS = 3_600_000
 
 
 def in_order(df: DataFrame, key: str, order: list[str], partitions: int | None = None) -> DataFrame:
@@ -218,6 +220,15 @@ def _row(r: tuple, value: float, repaired: bool, emitter: tuple, seq: int) -> tu
             emitter[1], int(emitter[2]), int(emitter[3]), int(emitter[6]), int(emitter[5]), seq, int(r[5]))
 
 
+def walked_holds(ordered: DataFrame, hold_ms: int = HOLD_MS, **options) -> DataFrame:
+    """``hold_despike`` over sorted readings.  A missing value is NaN: readings have a value, and pandas knows one kind of missing."""
+    return ordered.mapInPandas(lambda it: hold_despike(it, hold_ms, **options), HOLD_SCHEMA).withColumn("value", nan_if_missing("value"))
+
+
+def nan_if_missing(name: str) -> Column:
+    return F.coalesce(F.col(name), F.lit(float("nan")).cast("float"))
+
+
 def despike_hold(readings: DataFrame, hold_ms: int = HOLD_MS, partitions: int | None = None, **options) -> DataFrame:
     """Hold-and-repair despiking of readings (columns ``HOLD_INPUT``) per sensor in arrival order.
 
@@ -226,89 +237,96 @@ def despike_hold(readings: DataFrame, hold_ms: int = HOLD_MS, partitions: int |
     """
     ordered = in_order(readings.select(*HOLD_INPUT), "sensor_id",
                        ["ingest_ms", "topic", "kafka_partition", "kafka_offset", "pos"], partitions)
-    return ordered.mapInPandas(lambda it: hold_despike(it, hold_ms, **options), HOLD_SCHEMA)
+    return walked_holds(ordered, hold_ms, **options)
 
 
 # ------------------------------------------------------------------ last good reading
 
-LAST_GOOD_INPUT = ["sensor_id", "topic", "kafka_partition", "kafka_offset", "pos", "time", "level", "values",
-                   "burr_min", "burr_max"]
-LAST_GOOD_SCHEMA = ("sensor_id string, topic string, kafka_partition int, kafka_offset bigint, pos int, "
-                    "out_time bigint, out_level int, out_values array<float>, repeated_ref boolean")
+ORDER = ["ingest_ms", "topic", "kafka_partition", "kafka_offset", "pos"]
+LAST_GOOD_INPUT = ["sensor_id", *ORDER, "time", "level", "values", "burr_min", "burr_max", SLICE]
+EXCURSION_SCHEMA = (f"sensor_id string, ingest_ms bigint, topic string, kafka_partition int, kafka_offset bigint, pos int, time bigint, "
+                    f"level int, values array<float>, {SLICE} bigint, begun struct<time:bigint,level:int,values:array<float>>, "
+                    "failed boolean, ref struct<time:bigint,level:int,values:array<float>>")
 
 
-def last_good_despike(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Replaces the first reading of a jump with the last good reading (``ref``).
+def excursions(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Tests out-of-band readings against the last good reading, over rows sorted by excursion and arrival.
 
-    State per sensor: ``ref`` (first the sensor's first reading) and
-    ``suspect``.  A reading in band is emitted and becomes ``ref``.  Otherwise
-    its difference to ``ref`` is tested against the band: when not suspect, a
-    pass is emitted and becomes ``ref`` while a failure emits ``ref`` again and
-    turns suspect; when suspect, the reading is emitted and a pass clears the
-    suspicion.  Rows are immutable, so ``ref`` is never shifted by zeroing.
+    An excursion is a run of out-of-band readings after the same in-band one,
+    whose value comes as ``start``.  A reading passes if its difference to the
+    last good value lies in band, and then is the last good one itself.  Adds
+    ``failed`` and ``ref``, the last good reading before each row, null while
+    that is still the one before the excursion.
     """
-    key, ref, suspect = None, None, False
-    for pdf in batches:
-        out = []
-        cols = [pdf[c].to_numpy() for c in LAST_GOOD_INPUT]
-        for r in zip(*cols):
-            if r[0] != key:
-                key, ref, suspect = r[0], r, False
-            lo, hi = r[8], r[9]
-            v = np.float32(r[7][0])
-            if np.isnan(lo) or np.isnan(hi):
-                out.append(_lg(r, r, False))
-                continue
-            if _band(lo, v, hi):
-                out.append(_lg(r, r, False))
-                ref = r
-                continue
-            passed = _band(lo, np.float32(v - np.float32(ref[7][0])), hi)
-            if not suspect:
-                if passed:
-                    out.append(_lg(r, r, False))
-                    ref = r
-                else:
-                    out.append(_lg(r, ref, True))
-                    suspect = True
-            else:
-                out.append(_lg(r, r, False))
-                if passed:
-                    ref, suspect = r, False
-        yield pd.DataFrame(out, columns=[c.split()[0] for c in LAST_GOOD_SCHEMA.split(", ")])
-
-
-def _lg(r: tuple, src: tuple, repeated: bool) -> tuple:
-    return (r[0], r[1], int(r[2]), int(r[3]), int(r[4]), int(src[5]), int(src[6]),
-            [float(x) for x in src[7]], repeated)
-
-
-def despike_last_good(readings: DataFrame, partitions: int | None = None) -> DataFrame:
-    """Last-good despiking of readings with non-empty ``values`` (columns ``LAST_GOOD_INPUT`` plus ``ingest_ms``)."""
-    ordered = in_order(readings.select(*LAST_GOOD_INPUT, "ingest_ms"), "sensor_id",
-                       ["ingest_ms", "topic", "kafka_partition", "kafka_offset", "pos"], partitions)
-    return ordered.drop("ingest_ms").mapInPandas(last_good_despike, LAST_GOOD_SCHEMA)
+    kept = ["time", "level", "values"]
+    excursion, good, at, carried = None, None, -1, None
+    for batch in batches:
+        names = batch.schema.names
+        own = pa.StructArray.from_arrays([batch.column(names.index(c)) for c in kept], kept)
+        source = pa.concat_arrays([own.slice(0, 1) if carried is None else carried, own])
+        groups, v, start, lo, hi = (batch.column(names.index(c)).to_numpy(zero_copy_only=False) for c in ("excursion", "v", "start", "burr_min", "burr_max"))
+        failed, refs = np.zeros(len(v), bool), np.zeros(len(v), np.int64)
+        for i in range(len(v)):
+            if groups[i] != excursion:
+                excursion, good, at = groups[i], start[i], -1
+            refs[i] = at
+            failed[i] = not _band(lo[i], np.float32(v[i] - good), hi[i])
+            if not failed[i]:
+                good, at = v[i], i + 1
+        if at >= 0:
+            carried, at = source.slice(at, 1), 0
+        ref = source.take(pa.array(refs, mask=refs < 0))
+        rest = [batch.column(names.index(c.split()[0])) for c in EXCURSION_SCHEMA.split(", ")[:-2]]
+        yield pa.RecordBatch.from_arrays([*rest, pa.array(failed), ref], [c.split()[0] for c in EXCURSION_SCHEMA.split(", ")])
+
+
+def despike_last_good(readings: DataFrame) -> DataFrame:
+    """Replaces the first reading of a jump with the last good reading; ``readings`` has the columns ``LAST_GOOD_INPUT``.
+
+    A reading in band is emitted and becomes the last good one (at first that is
+    the sensor's first reading), and so does one whose difference to it lies in
+    band.  One that fails this test is replaced by the last good reading, unless
+    the out-of-band reading before it failed too.  Readings without both limits
+    pass.  Only out-of-band readings are walked one by one, each excursion on its
+    own, so a busy sensor's work spreads over tasks.
+    """
+    v, lo, hi = F.get("values", 0), F.col("burr_min"), F.col("burr_max")
+    limited = lo.isNotNull() & hi.isNotNull() & ~F.isnan(lo) & ~F.isnan(hi)
+    every = readings.select(*LAST_GOOD_INPUT).withColumn("_out", limited & ~(gt(v, lo) & lt(v, hi)))
+    whole = F.struct(*ORDER, "time", "level", "values")
+    r = with_earlier(every, "sensor_id", ORDER, whole, limited & ~F.col("_out"), 1, "_good", first="_first")
+    out = r.where("_out").withColumn("_start", F.coalesce(F.get("_good", 0), F.col("_first"))).withColumns({
+        "excursion": F.xxhash64("sensor_id", *[F.col(f"_start.{c}") for c in ORDER]), "v": v, "start": F.get("_start.values", 0),
+        "begun": F.struct("_start.time", "_start.level", "_start.values")})
+    walked = (out.select(*LAST_GOOD_INPUT, "excursion", "v", "start", "begun").repartition("excursion")
+              .sortWithinPartitions("excursion", *ORDER).mapInArrow(excursions, EXCURSION_SCHEMA))
+    judged = with_earlier(walked, "sensor_id", ORDER, F.col("failed"), F.lit(True), 1, "_before")
+    replaced = F.col("failed") & ~F.coalesce(F.get("_before", 0), F.lit(False))
+    judged = judged.withColumn("repeated_ref", replaced).withColumn(
+        "emitted", F.when(F.col("repeated_ref"), F.coalesce("ref", "begun")).otherwise(F.struct("time", "level", "values")))
+    direct = every.where("not _out").select("*", F.struct("time", "level", "values").alias("emitted"), F.lit(False).alias("repeated_ref"))
+    columns = ["sensor_id", *ORDER[1:], *[F.col(f"emitted.{c}").alias(f"out_{c}") for c in ("time", "level", "values")], "repeated_ref"]
+    return direct.select(*columns).unionByName(judged.select(*columns))
 
 
 # ------------------------------------------------------------------ alarm throttling
 
-def throttle(batches: Iterator[pd.DataFrame], spacing_ms: int = ALARM_SPACING_MS, mark: str | None = None) -> Iterator[pd.DataFrame]:
+def throttle(batches: Iterable[pa.RecordBatch], spacing_ms: int = ALARM_SPACING_MS, mark: str | None = None) -> Iterator[pa.RecordBatch]:
     """Keeps a sensor's first alarm, then only alarms whose packet receive time passes the last kept
     alarm's sample time plus ``spacing_ms``.  Level is not considered.  With ``mark``, a boolean column that
     tells alarms from other rows, all rows stay and it becomes true for the kept alarms alone."""
     key, nxt = None, None
-    for pdf in batches:
-        sid = pdf["sensor_id"].to_numpy()
-        rt = pdf["rtime"].to_numpy()
-        t = pdf["time"].to_numpy()
-        keep = np.zeros(len(pdf), dtype=bool)
-        for i in range(len(pdf)) if mark is None else np.flatnonzero(pdf[mark].to_numpy(dtype=bool)):
+    for batch in batches:
+        at = batch.schema.names.index
+        sid, rt, t = (batch.column(at(c)).to_numpy(zero_copy_only=False) for c in ("sensor_id", "rtime", "time"))
+        keep = np.zeros(len(sid), dtype=bool)
+        for i in range(len(sid)) if mark is None else np.flatnonzero(batch.column(at(mark)).fill_null(False).to_numpy(zero_copy_only=False)):
             if sid[i] != key:
                 key, nxt = sid[i], None
             if nxt is None or rt[i] > nxt:
                 keep[i] = True
                 nxt = int(t[i]) + spacing_ms
-        yield pdf[keep] if mark is None else pdf.assign(**{mark: keep})
+        yield batch.filter(pa.array(keep)) if mark is None else batch.set_column(at(mark), mark, pa.array(keep))
 
 
 def throttle_alarms(alarms: DataFrame, order: list[str], spacing_ms: int = ALARM_SPACING_MS, mark: str | None = None,
@@ -321,4 +339,4 @@ def throttle_alarms(alarms: DataFrame, order: list[str], spacing_ms: int = ALARM
     alarm = F.lit(True) if mark is None else F.col(mark)
     ordered = in_order(alarms, "sensor_id", order) if slice_ms is None else in_stretches(
         alarms, order, F.when(alarm, F.col("time") + spacing_ms), F.when(alarm, F.col("rtime")), slice_ms=slice_ms)
-    return ordered.mapInPandas(lambda it: throttle(it, spacing_ms, mark), alarms.schema)
+    return ordered.mapInArrow(lambda it: throttle(it, spacing_ms, mark), alarms.schema)

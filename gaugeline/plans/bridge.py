@@ -26,12 +26,6 @@ BRIDGE_PREFIX = "tlm.bridge"
 ARRIVAL = ["ingest_ms", "topic", "kafka_partition", "kafka_offset", "pos"]
 
 
-def sensor_partitioned(packets: DataFrame, partitions: int | None = None) -> DataFrame:
-    """Distinct packets hash-partitioned by sensor: one exchange serves de-duplication and per-sensor order."""
-    p = packets.repartition(partitions, "sensor_id") if partitions else packets.repartition("sensor_id")
-    return p.dropDuplicates(["sensor_id", *COORDINATES])
-
-
 def despike(packets: DataFrame, changes: DataFrame, slice_ms: int = seq.SLICE_MS, **options) -> DataFrame:
     """Hold-and-repair despiking of bridge ``PV`` readings under the configuration in force at ingest."""
     pv = distinct_packets(packets.filter(F.col("data_type") == "PV"))
@@ -51,7 +45,7 @@ def despike(packets: DataFrame, changes: DataFrame, slice_ms: int = seq.SLICE_MS
     r = (unpack(p, [*KEY, "ingest_ms", "burr_min", "burr_max"]).filter(F.size("values") > 0)
          .withColumn("v", first_value()))
     ordered = r.select(*seq.HOLD_INPUT).sortWithinPartitions("sensor_id", *ARRIVAL)
-    return ordered.mapInPandas(lambda it: seq.hold_despike(it, seq.HOLD_MS, **options), seq.HOLD_SCHEMA)
+    return seq.walked_holds(ordered, **options)
 
 
 DESPIKE_COLUMNS = [*KEY, "pos", "time", "value", "repaired", "emit_topic", "emit_partition", "emit_offset",

@@ -16,6 +16,7 @@ from gaugeline.functions.columns import domain_of, first_value, DEFAULT_UTC_OFFS
 from gaugeline.operators import config as cfg
 from gaugeline.operators import grading as gr
 from gaugeline.operators import sequential as seq
+from gaugeline.operators.series import SLICE, SLICE_MS, slice_of
 from gaugeline.plans import bridge, water
 from gaugeline.plans.outputs import published
 from gaugeline.plans.readings import (KEY, graded_by_schedule, latest_n, legacy_packets, legacy_rule, raw_output,
@@ -96,46 +97,51 @@ def run_stateless(packets: DataFrame, changes: DataFrame, domain: str) -> dict[s
 
 # ------------------------------------------------------------------ legacy
 
-def legacy_readings(packets: DataFrame, changes: DataFrame) -> DataFrame:
-    """Readings with non-empty values of sensors with a legacy document in force, partitioned by sensor."""
-    p = legacy_packets(bridge.sensor_partitioned(packets), changes, dedup=False)
-    return unpack(p, [*KEY, "ingest_ms", "burr_min", "burr_max", "zero", "rules", "dynamic"]).filter(
+def legacy_readings(packets: DataFrame, changes: DataFrame, slice_ms: int = SLICE_MS) -> DataFrame:
+    """Readings with non-empty values of sensors with a legacy document in force, partitioned by sensor and slice."""
+    p = packets.withColumn(SLICE, slice_of("ingest_ms", slice_ms)).repartition("sensor_id", SLICE)
+    p = legacy_packets(p.dropDuplicates(["sensor_id", SLICE, *COORDINATES]), changes, dedup=False)
+    return unpack(p, [*KEY, SLICE, "ingest_ms", "burr_min", "burr_max", "zero", "rules", "dynamic"]).filter(
         F.size("values") > 0)
 
 
 def legacy_despike(spark: SparkSession, data_dir: str) -> DataFrame:
     """Legacy despiking: the first reading of a jump is replaced by the last good reading."""
     r = legacy_readings(read_packets(spark, data_dir), read_table(spark, data_dir, "config_changes"))
-    ordered = r.select(*seq.LAST_GOOD_INPUT, "ingest_ms").sortWithinPartitions(
-        "sensor_id", "ingest_ms", "topic", "kafka_partition", "kafka_offset", "pos").drop("ingest_ms")
-    return ordered.mapInPandas(seq.last_good_despike, seq.LAST_GOOD_SCHEMA)
+    return seq.despike_last_good(r)
 
 
-def legacy_job(spark: SparkSession, data_dir: str, utc_offset_ms: int = DEFAULT_UTC_OFFSET_MS) -> DataFrame:
-    """Legacy job: last-good despiking, scalar zero offset, rule choice and shifted-band grading.
+LEGACY_COLUMNS = [*KEY, "pos", "time", "level", "values", "graded", "repeated_ref"]
 
-    Returns processed rows and alarm rows (graded level above 0).
+
+def run_legacy(packets: DataFrame, changes: DataFrame, utc_offset_ms: int = DEFAULT_UTC_OFFSET_MS) -> dict[str, DataFrame]:
+    """Raw, processed, alarm and recent-series outputs of the legacy job.
+
+    Last-good despiking, scalar zero offset, rule choice and shifted-band grading; alarms are graded levels above 0.
     """
-    changes = read_table(spark, data_dir, "config_changes")
-    r = legacy_readings(read_packets(spark, data_dir), changes)
-    ordered = r.select(*seq.LAST_GOOD_INPUT, "ingest_ms").sortWithinPartitions(
-        "sensor_id", "ingest_ms", "topic", "kafka_partition", "kafka_offset", "pos").drop("ingest_ms")
-    d = ordered.mapInPandas(seq.last_good_despike, seq.LAST_GOOD_SCHEMA)
-    d = d.join(r.select(*KEY, "pos", "zero", "rules", "dynamic"), [*KEY, "pos"])
+    r = legacy_readings(packets, changes)
+    d = seq.despike_last_good(r).join(r.select(*KEY, "pos", "ingest_ms", "zero", "rules", "dynamic"), [*KEY, "pos"])
     z = F.coalesce(F.col("zero"), F.lit(0.0))
-    zeroed = scalar_zeroed(F.col("out_values"), F.col("zero"))
     rule = legacy_rule(F.col("rules"), F.col("dynamic"), F.col("out_time"), utc_offset_ms)
-    g = d.withColumn("values", zeroed).withColumn("_rule", rule)
+    g = d.withColumn("values", scalar_zeroed(F.col("out_values"), F.col("zero"))).withColumn("_rule", rule)
     ts = [gr.shifted(F.col("_rule")[t], z) for t in cfg.THRESHOLDS]
     # From a packet's first reading without a rule on, its readings stay ungraded.
     cutoff = F.min(F.when(F.col("_rule").isNull(), F.col("pos"))).over(Window.partitionBy(*KEY))
     g = (g.withColumn("_cutoff", cutoff).withColumn("graded", F.col("_cutoff").isNull() | (F.col("pos") < F.col("_cutoff")))
          .withColumn("level", F.when(F.col("graded"), gr.outer_bands_inner_first(first_value(), *ts))
-                     .otherwise(F.col("out_level"))))
-    cols = [*KEY, "pos", F.col("out_time").alias("time"), "level", "values", "graded", "repeated_ref"]
-    proc = g.select(F.lit("processed").alias("output"), *cols)
-    alarms = g.filter(F.col("graded") & (F.col("level") > 0)).select(F.lit("alarm").alias("output"), *cols)
-    return proc.unionByName(alarms)
+                     .otherwise(F.col("out_level"))).withColumnRenamed("out_time", "time"))
+    recent = g.select("sensor_id", "time", "values", "ingest_ms", domain_of("topic").alias("domain"))
+    heard = legacy_packets(packets, changes, dedup=False).select(*packets.columns)
+    return {"raw": raw_output(heard), "processed": g.select(*LEGACY_COLUMNS),
+            "alarms": g.filter(F.col("graded") & (F.col("level") > 0)).select(*LEGACY_COLUMNS),
+            "recent": latest_n(recent_members(recent))}
+
+
+def legacy_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the legacy job's outputs and return its processed and alarm rows."""
+    out = published(spark, run_legacy(read_packets(spark, data_dir), read_table(spark, data_dir, "config_changes")), "legacy-job", out_dir)
+    return (out["processed"].select(F.lit("processed").alias("output"), *LEGACY_COLUMNS)
+            .unionByName(out["alarms"].select(F.lit("alarm").alias("output"), *LEGACY_COLUMNS)))
 
 
 # ------------------------------------------------------------------ all alarm outputs

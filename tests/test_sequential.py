@@ -59,8 +59,12 @@ def _water(spark, pairs, packets_of=None):
         for k, chunk in enumerate(packets_of):
             rows.append(("W1", "tlm.water.net", k, 1_000_000 + k, 0, [(t, 0, [v]) for t, v in chunk], "PV"))
         p = packets(spark, rows)
-    r = water.water_readings(p, c)
-    return r, water.three_point(r)
+    d = water.three_point(water.water_readings(p, c))
+    return d, d.filter("case is not null")
+
+
+def _run_alarms(d, kind, run_length=5):
+    return water.alarms(water.graded_steps(d, run_length)).filter(F.col("kind") == kind)
 
 
 def test_three_point_spike(spark):
@@ -76,21 +80,21 @@ def test_three_point_zigzag(spark):
 
 def test_trend_alarm_within_packet(spark):
     r, d = _water(spark, None, [[(i, 10 * i) for i in range(8)]])
-    alarms = water.run_alarms(d, r, 4, 5, "trend").collect()
+    alarms = _run_alarms(r, "trend").collect()
     assert [(a.pos, a.trigger_pos, a.time, a.values[0]) for a in alarms] == [(5, 7, 5, 50)]
     assert sorted((x.out_time, x.out_values[0]) for x in d.collect()) == [(i, 10 * i) for i in range(1, 6)]
 
 
 def test_trend_alarm_needs_one_packet(spark):
     r, d = _water(spark, None, [[(i, 10 * i) for i in range(4)], [(i, 10 * i) for i in range(4, 8)]])
-    assert water.run_alarms(d, r, 4, 5, "trend").count() == 0
+    assert _run_alarms(r, "trend").count() == 0
 
 
 def test_step_alarm_never_fires_but_fires_at_run_length_one(spark):
     r, d = _water(spark, None, [[(i, v) for i, v in enumerate([0, 20, 40, 41, 42, 60, 61, 62])]])
-    assert water.run_alarms(d, r, 3, 5, "step").count() == 0
+    assert _run_alarms(r, "step").count() == 0
     steps = d.filter("case = 3").filter("pos >= 2").count()
-    assert water.run_alarms(d, r, 3, 1, "step").count() == steps
+    assert _run_alarms(r, "step", 1).count() == steps
 
 
 def _last_good(spark, values):
@@ -98,9 +102,7 @@ def _last_good(spark, values):
     doc = {"dynamic": True, "burrMin": -10, "burrMax": 10, "zero": 0, "alarmConfigs": []}
     c = changes(spark, [(1, "legacy-L1", "legacy", "added", doc, 0)])
     r = legacy_readings(p, c)
-    ordered = r.select(*seq.LAST_GOOD_INPUT, "ingest_ms").sortWithinPartitions("sensor_id", "ingest_ms").drop(
-        "ingest_ms")
-    out = ordered.mapInPandas(seq.last_good_despike, seq.LAST_GOOD_SCHEMA).orderBy("kafka_offset").collect()
+    out = seq.despike_last_good(r).orderBy("kafka_offset").collect()
     return [(x.out_time, x.out_values[0]) for x in out]
 
 
