@@ -2,7 +2,7 @@
 
 A record is ``(topic, kafka_partition, kafka_offset, msg_key, payload,
 ingest_ms)`` with a UTF-8 JSON payload.  Decoding is one ``from_json`` with
-the payload schema given as a parameter; a record that does not decode goes to
+the payload schema given as a parameter, after a test of the types in the text; a record that does not decode goes to
 a quarantine table with its coordinates and a reason instead of failing the
 job.  Replayed records (same coordinates) count once.
 """
@@ -26,26 +26,53 @@ DECODED_COLUMNS = [*COORDINATES, "sensor_id", "ingest_ms", "location", "terminal
 QUARANTINE_COLUMNS = [*COORDINATES, "msg_key", "ingest_ms", "reason"]
 
 
-def _is_json_string(text: Column, field: str) -> Column:
-    return text.rlike(r'"' + field + r'"\s*:\s*"')
+INTEGER, NUMBERS = "BIGINT", r"ARRAY<(VOID|BIGINT|DOUBLE|FLOAT|DECIMAL\(.*\))>"
 
 
-def decode(records: DataFrame, payload_schema: str = PAYLOAD_SCHEMA) -> tuple[DataFrame, DataFrame]:
-    """Splits distinct records into decoded packets and quarantined records with a reason."""
-    r = records.dropDuplicates(COORDINATES)
+def _kind(value: Column, path: str) -> Column:
+    """The type that a JSON value has in the text, such as STRING, BIGINT or ARRAY<DOUBLE>; null where it is missing."""
+    return F.schema_of_variant(F.variant_get(value, path, "variant"))
+
+
+def _parsed(text: Column) -> Column:
+    """The JSON value that makes up the whole text, else null.
+
+    The parser stops behind the first value; inside brackets and inside braces nothing else can follow it.
+    """
+    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    named = F.try_parse_json(F.concat(F.lit('{"value":'), text, F.lit("}")))
+    alone = F.variant_get(listed, "$[1]", "variant").isNull() & named.isNotNull()
+    return F.when(F.is_valid_utf8(text) & alone, F.variant_get(listed, "$[0]", "variant"))
+
+
+def _proper_entry(entry: Column) -> Column:
+    return F.coalesce((_kind(entry, "$.time") == INTEGER) & (_kind(entry, "$.level") == INTEGER)
+                      & _kind(entry, "$.values").rlike(f"^{NUMBERS}$"), F.lit(False))
+
+
+def decode(records: DataFrame, payload_schema: str = PAYLOAD_SCHEMA, dedup: bool = True) -> tuple[DataFrame, DataFrame]:
+    """Splits distinct records into decoded packets and quarantined records with a reason.
+
+    The types of the values in the text count, not what they could be converted
+    to: a number is no location and a quoted number no time.
+    """
+    r = records.dropDuplicates(COORDINATES) if dedup else records
     text = F.col("payload").cast("string")
     p = F.from_json(text, payload_schema, {"columnNameOfCorruptRecord": "_corrupt_record"})
-    r = r.withColumn("_text", text).withColumn("_p", p)
+    r = r.withColumn("_p", p).withColumn("_v", _parsed(text))
+    v = F.col("_v")
+    is_object = F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
     header_ok = F.lit(True)
     for field in HEADER_FIELDS:
-        header_ok = header_ok & F.col(f"_p.{field}").isNotNull() & _is_json_string(F.col("_text"), field)
-    entry_ok = F.forall(F.col("_p.entries"), lambda e: e["time"].isNotNull() & e["level"].isNotNull()
-                        & e["values"].isNotNull())
+        header_ok = header_ok & F.coalesce(_kind(v, f"$.{field}") == "STRING", F.lit(False))
+    # What has the right type but does not fit, such as a level beyond 32 bits, is null after parsing.
+    entry_ok = (F.coalesce(F.forall(F.try_variant_get(v, "$.entries", "array<variant>"), _proper_entry), F.lit(False))
+                & F.forall(F.col("_p.entries"), lambda e: e["time"].isNotNull() & e["level"].isNotNull() & e["values"].isNotNull()))
     reason = (F.when(F.col("msg_key").isNull(), F.lit("missing_key"))
               .when(~F.is_valid_utf8(text), F.lit("invalid_utf8"))
-              .when(F.col("_p").isNull() | F.col("_p._corrupt_record").isNotNull(), F.lit("malformed_json"))
+              .when(~is_object | F.col("_p").isNull() | F.col("_p._corrupt_record").isNotNull(), F.lit("malformed_json"))
               .when(~header_ok, F.lit("bad_header"))
-              .when(F.col("_p.time").isNull(), F.lit("bad_time"))
+              .when(F.col("_p.time").isNull() | ~F.coalesce(_kind(v, "$.time") == INTEGER, F.lit(False)), F.lit("bad_time"))
               .when(F.col("_p.entries").isNull() | ~entry_ok, F.lit("bad_entries")))
     r = r.withColumn("reason", reason)
     nan_for_null = F.transform(F.col("_p.entries"), lambda e: F.struct(
