@@ -87,7 +87,7 @@ def _section_map(section: str) -> Column:
 
 
 def _relevant(changes: DataFrame, domains: list[str], is_set: Column, fields: dict[str, Column]) -> DataFrame:
-    parsed = parse_documents(changes.filter(F.col("domain").isin(*domains) & F.col("node").isNotNull()))
+    parsed = parse_documents(changes.filter(F.col("domain").isin(*domains)))
     return (parsed
             .withColumn("is_set", F.coalesce(_upsert() & F.col("parsed") & is_set, F.lit(False)))
             .filter(F.col("is_set") | (F.col("op") == "removed"))
@@ -161,8 +161,9 @@ def last_event(events: DataFrame) -> DataFrame:
     """Each node's last relevant event by ``change_id``, removes included (``is_set`` false).
 
     ``max_by`` aggregates partially before the shuffle, so each node's history
-    is reduced map-side.
+    is reduced map-side.  Events without a node belong to none.
     """
+    events = events.filter(F.col("node").isNotNull())
     value_cols = [c for c in events.columns if c not in ("node",)]
     last = events.groupBy("node").agg(F.max_by(F.struct(*value_cols), F.col("change_id")).alias("last"))
     return last.select("node", "last.*")

@@ -145,7 +145,7 @@ SELECT change_id, node, changed_ms, op,
        {_num_sql('$.bridge_dynamic.alarmFirstLevelUp')} AS u1, {_num_sql('$.bridge_dynamic.alarmFirstLevelDown')} AS d1,
        {_num_sql('$.bridge_dynamic.alarmSecondLevelUp')} AS u2, {_num_sql('$.bridge_dynamic.alarmSecondLevelDown')} AS d2,
        {_num_sql('$.bridge_dynamic.alarmThirdLevelUp')} AS u3, {_num_sql('$.bridge_dynamic.alarmThirdLevelDown')} AS d3
-FROM config_changes WHERE domain = 'bridge' AND node IS NOT NULL
+FROM config_changes WHERE domain = 'bridge'
 """
 
 BRIDGE_CONFIG_CURRENT_SQL = f"""
@@ -153,7 +153,7 @@ WITH ev AS ({BRIDGE_EVENTS_SQL}),
 rel AS (SELECT * FROM ev WHERE is_set OR op = 'removed'),
 last AS (SELECT *, row_number() OVER (PARTITION BY node ORDER BY change_id DESC) AS rn FROM rel)
 SELECT node, burr_min, burr_max, zero, u1, d1, u2, d2, u3, d3, change_id, changed_ms
-FROM last WHERE rn = 1 AND is_set
+FROM last WHERE rn = 1 AND is_set AND node IS NOT NULL
 """
 
 CONFIG_VALIDITY_SQL = f"""
