@@ -77,10 +77,10 @@ def _band(lo: float, x: float, hi: float) -> bool:
 # ------------------------------------------------------------------ hold and repair
 
 HOLD_INPUT = ["sensor_id", "topic", "kafka_partition", "kafka_offset", "pos", "ingest_ms", "rtime", "time", "level",
-              "v", "burr_min", "burr_max"]
+              "v", "burr_min", "burr_max", "channels"]
 HOLD_SCHEMA = ("sensor_id string, topic string, kafka_partition int, kafka_offset bigint, pos int, time bigint, "
                "level int, value float, repaired boolean, emit_topic string, emit_partition int, emit_offset bigint, "
-               "emit_rtime bigint, emit_ingest_ms bigint, emit_seq bigint, ingest_ms bigint")
+               "emit_rtime bigint, emit_ingest_ms bigint, emit_seq bigint, ingest_ms bigint, channels string")
 
 
 def _repair(buf: list[tuple], lo: float, hi: float) -> list[float]:
@@ -105,7 +105,7 @@ def hold_step(r: tuple, buf: list[tuple], deadline, hold_ms: int = HOLD_MS, both
     """One reading through the hold state machine.
 
     ``r`` follows ``HOLD_INPUT`` (value ``v`` at 9, limits at 10 and 11, a
-    missing limit as None or NaN).  Returns the emitted readings as
+    missing limit as None or NaN).  Channels after the first pass unchanged.  Returns the emitted readings as
     ``(reading, value, emitting reading, repaired)``, the new buffer and the
     new deadline (None when idle).
     """
@@ -143,14 +143,7 @@ def hold_despike(batches: Iterator[pd.DataFrame], hold_ms: int = HOLD_MS, flush_
     for pdf in batches:
         n = len(pdf)
         cols = [pdf[c].to_numpy() for c in HOLD_INPUT]
-        sid, v = cols[0], cols[9].astype(np.float64)
-        lo, hi = cols[10].astype(np.float64), cols[11].astype(np.float64)
-        with np.errstate(invalid="ignore"):
-            direct = np.isnan(lo) | np.isnan(hi) | ((lo < v) & (v < hi))
-        change = np.ones(n, dtype=bool)
-        change[1:] = sid[1:] != sid[:-1]
-        # Rows where an idle sensor cannot simply emit: out of band, or a new sensor starts.
-        stops = np.flatnonzero(~direct | change)
+        sid, (direct, stops) = cols[0], _idle_path(cols)
         parts, out = [], []
         i = 0
         while i < n:
@@ -185,6 +178,16 @@ def hold_despike(batches: Iterator[pd.DataFrame], hold_ms: int = HOLD_MS, flush_
         yield pd.DataFrame([_row(b, b[9], False, buf[-1], seq) for b in buf], columns=names)
 
 
+def _idle_path(cols: list) -> tuple[np.ndarray, np.ndarray]:
+    """Rows that an idle sensor emits at once, and where it cannot go on so: out of band, or a new sensor starts."""
+    sid, v, lo, hi = cols[0], *(c.astype(np.float64) for c in cols[9:12])
+    with np.errstate(invalid="ignore"):
+        direct = np.isnan(lo) | np.isnan(hi) | ((lo < v) & (v < hi))
+    change = np.ones(len(sid), dtype=bool)
+    change[1:] = sid[1:] != sid[:-1]
+    return direct, np.flatnonzero(~direct | change)
+
+
 def _bulk(cols: list, i: int, j: int, seq: int) -> pd.DataFrame:
     """Rows ``i`` to ``j`` emitted as they are, each under its own packet (the idle in-band path)."""
     s = slice(i, j)
@@ -196,7 +199,7 @@ def _bulk(cols: list, i: int, j: int, seq: int) -> pd.DataFrame:
         "emit_topic": cols[1][s], "emit_partition": cols[2][s].astype(np.int64),
         "emit_offset": cols[3][s].astype(np.int64), "emit_rtime": cols[6][s].astype(np.int64),
         "emit_ingest_ms": cols[5][s].astype(np.int64), "emit_seq": np.arange(seq, seq + j - i, dtype=np.int64),
-        "ingest_ms": cols[5][s].astype(np.int64)})
+        "ingest_ms": cols[5][s].astype(np.int64), "channels": cols[12][s]})
 
 
 def outer_level(v: float, u1, d1, u2, d2, u3, d3) -> int:
@@ -217,7 +220,7 @@ def outer_level(v: float, u1, d1, u2, d2, u3, d3) -> int:
 
 def _row(r: tuple, value: float, repaired: bool, emitter: tuple, seq: int) -> tuple:
     return (r[0], r[1], int(r[2]), int(r[3]), int(r[4]), int(r[7]), int(r[8]), float(np.float32(value)), repaired,
-            emitter[1], int(emitter[2]), int(emitter[3]), int(emitter[6]), int(emitter[5]), seq, int(r[5]))
+            emitter[1], int(emitter[2]), int(emitter[3]), int(emitter[6]), int(emitter[5]), seq, int(r[5]), r[12])
 
 
 def walked_holds(ordered: DataFrame, hold_ms: int = HOLD_MS, **options) -> DataFrame:
@@ -240,6 +243,78 @@ def despike_hold(readings: DataFrame, hold_ms: int = HOLD_MS, partitions: int |
     return walked_holds(ordered, hold_ms, **options)
 
 
+def further_channels() -> Column:
+    """Values after the first as text, null if there are none: NaN stays apart from null on the way through pandas."""
+    rest = F.slice("values", 2, F.greatest(F.size("values") - 1, F.lit(0)))
+    return F.when(F.size("values") > 1, F.array_join(F.transform(rest, lambda x: x.cast("string")), ","))
+
+
+def all_channels() -> Column:
+    """The values of a reading from its first, ``value``, and the text of ``further_channels``."""
+    rest = F.transform(F.split("channels", ","), lambda x: x.cast("float"))
+    return F.concat(F.array("value"), F.coalesce(rest, F.array().cast("array<float>")))
+
+
+RELEASE_SCHEMA = ("sensor_id string, topic string, kafka_partition int, kafka_offset bigint, pos int, ingest_ms bigint, rtime bigint, "
+                  "time bigint, level int, v float, burr_min double, burr_max double, channels string, value float, outcome string")
+
+
+def release_holds(batches: Iterator[pd.DataFrame], now: int, timeout_ms: int, hold_ms: int = HOLD_MS) -> Iterator[pd.DataFrame]:
+    """Hold-and-repair despiking that loses no reading, over rows sorted by sensor and arrival order.
+
+    The reading that closes a hold is handled next, as when idle.  A hold
+    expires ``timeout_ms`` after the arrival of the reading that opened it, at
+    the sensor's first later packet or, without one, when ``now`` has passed
+    that time.  ``outcome`` is ``passed``, ``repaired``, ``released`` or
+    ``expired``; readings of holds that are still open come as ``open``.
+    """
+    names = [c.split()[0] for c in RELEASE_SCHEMA.split(", ")]
+    key, buf, deadline = None, [], None
+
+    def as_sent(rows: list[tuple], outcome: str) -> list[tuple]:
+        return [(*r, r[9], outcome) for r in rows]
+
+    def left_open() -> list[tuple]:
+        return as_sent(buf, "expired" if buf and now > buf[0][5] + timeout_ms else "open")
+
+    for pdf in batches:
+        cols = [pdf[c].to_numpy() for c in HOLD_INPUT]
+        direct, stops = _idle_path(cols)
+        held, out, i = np.zeros(len(pdf), dtype=bool), [], 0
+        while i < len(pdf):
+            if cols[0][i] != key:
+                out.extend(left_open())
+                key, buf, deadline = cols[0][i], [], None
+            if buf and cols[5][i] > buf[0][5] + timeout_ms:
+                out.extend(as_sent(buf, "expired"))
+                buf, deadline = [], None
+            if deadline is None and direct[i]:
+                k = np.searchsorted(stops, i, side="right")
+                i = int(stops[k]) if k < len(stops) else len(pdf)
+                continue
+            emitted, buf, deadline = hold_step(tuple(c[i] for c in cols), buf, deadline, hold_ms)
+            if emitted:
+                out.extend((*r, value, "repaired" if ok else "released") for r, value, _, ok in emitted)
+            else:
+                held[i] = True
+                i += 1
+        yield pdf.loc[~held, HOLD_INPUT].assign(value=pdf["v"], outcome="passed")
+        if out:
+            yield pd.DataFrame(out, columns=names)
+    if buf:
+        yield pd.DataFrame(left_open(), columns=names)
+
+
+def released_holds(readings: DataFrame, now: int, timeout_ms: int, hold_ms: int = HOLD_MS, slice_ms: int = SLICE_MS) -> DataFrame:
+    """``release_holds`` over readings (columns ``HOLD_INPUT``); a busy sensor's series is shared by several tasks."""
+    v, lo, hi = (F.col(c) for c in ("v", "burr_min", "burr_max"))
+    passes = F.coalesce(F.isnan(lo) | F.isnan(hi) | (gt(v, lo) & lt(v, hi)), F.lit(True))
+    ordered = in_stretches(readings.select(*HOLD_INPUT), ORDER, F.when(~passes, F.col("time") + hold_ms), F.when(passes, F.col("time")),
+                           cut_after=True, slice_ms=slice_ms)
+    walked = ordered.mapInPandas(lambda it: release_holds(it, now, timeout_ms, hold_ms), RELEASE_SCHEMA)
+    return walked.withColumns({"v": nan_if_missing("v"), "value": nan_if_missing("value")})
+
+
 # ------------------------------------------------------------------ last good reading
 
 ORDER = ["ingest_ms", "topic", "kafka_partition", "kafka_offset", "pos"]

@@ -43,7 +43,7 @@ def despike(packets: DataFrame, changes: DataFrame, slice_ms: int = seq.SLICE_MS
     last = F.get("_usable", F.size("_usable") - 1)
     p = seq.in_stretches(p, ARRIVAL[:-1], held, F.when(passes(last), last["time"]), cut_after=True, slice_ms=slice_ms)
     r = (unpack(p, [*KEY, "ingest_ms", "burr_min", "burr_max"]).filter(F.size("values") > 0)
-         .withColumn("v", first_value()))
+         .withColumn("v", first_value()).withColumn("channels", seq.further_channels()))
     ordered = r.select(*seq.HOLD_INPUT).sortWithinPartitions("sensor_id", *ARRIVAL)
     return seq.walked_holds(ordered, **options)
 
@@ -143,7 +143,7 @@ def other_types(packets: DataFrame, changes: DataFrame, dedup: bool = True) -> D
     r = bridge_readings_asof(p, changes, [*KEY, "data_type"], dedup)
     values = zero_by_data_type(F.col("values"), F.col("zero"), F.col("data_type"), F.col("pos"))
     return r.withColumn("values", values).select(
-        *KEY, "pos", "time", first_value().alias("value"), "values", F.lit(False).alias("graded"), "level",
+        *KEY, "pos", "rtime", "time", first_value().alias("value"), "values", F.lit(False).alias("graded"), "level",
         F.col("topic").alias("emit_topic"), F.col("kafka_partition").alias("emit_partition"),
         F.col("kafka_offset").alias("emit_offset"))
 
@@ -158,7 +158,7 @@ def run(packets: DataFrame, changes: DataFrame) -> dict[str, DataFrame]:
     """
     packets = packets.filter(F.col("topic").startswith(BRIDGE_PREFIX))
     heard = cfg.attach_status(packets, changes).filter(_routed(F.col("status"))).select(*packets.columns)
-    graded = zero_and_grade(despike(heard, changes), changes).withColumn("values", F.array("value"))
+    graded = zero_and_grade(despike(heard, changes), changes).withColumn("values", seq.all_channels())
     proc = graded.filter(F.col("status").isNull() | (F.col("status") == "3"))
     # Despiked PV readings reach the recent series under normal and commissioning status.
     recent_rows = (graded.filter(_routed(F.col("status")))

@@ -72,3 +72,9 @@ def subfolders(spark: SparkSession, path: str) -> list[str]:
     """Names of the folders in a path; none if it does not exist."""
     fs, p = _file_system(spark, path)
     return [s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()] if fs.exists(p) else []
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Removes a folder that the caller wrote earlier in the same run."""
+    fs, p = _file_system(spark, path)
+    fs.delete(p, True)

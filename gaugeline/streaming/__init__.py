@@ -1,10 +1,10 @@
 """Structured Streaming versions of the jobs."""
 
-from gaugeline.streaming.jobs import (stream_bridge, stream_config_current, stream_gas_alarms, stream_ingest,
-                                      stream_interruptions, stream_water,
-                                      stream_latency_stats, stream_latest_readings, stream_quality_findings,
-                                      stream_raw_readings, stream_throttled_alarms)
+from gaugeline.streaming.jobs import (stream_bridge, stream_config_current, stream_drain, stream_gas_alarms, stream_heat,
+                                      stream_ingest, stream_interruptions, stream_latency_stats, stream_latest_readings,
+                                      stream_quality_findings, stream_raw_readings, stream_throttled_alarms, stream_water)
+from gaugeline.streaming.waiting import stream_hold_release, stream_live_config
 
-__all__ = ["stream_bridge", "stream_config_current", "stream_gas_alarms", "stream_ingest", "stream_interruptions",
-           "stream_latency_stats", "stream_latest_readings", "stream_quality_findings", "stream_raw_readings",
-           "stream_throttled_alarms", "stream_water"]
+__all__ = ["stream_bridge", "stream_config_current", "stream_drain", "stream_gas_alarms", "stream_heat", "stream_hold_release",
+           "stream_ingest", "stream_interruptions", "stream_latency_stats", "stream_latest_readings", "stream_live_config",
+           "stream_quality_findings", "stream_raw_readings", "stream_throttled_alarms", "stream_water"]
