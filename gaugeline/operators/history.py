@@ -10,7 +10,10 @@ edits within that cell, and that is replayed per cell.
 
 from __future__ import annotations
 
-import pandas as pd
+import heapq
+from collections.abc import Iterable, Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -87,28 +90,35 @@ def delete(cells: DataFrame, edits: DataFrame) -> DataFrame:
     return untouched.unionByName(survivors.select(*STORE_COLUMNS))
 
 
-def _replay_row(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Replays one row key's events cell by cell in edit order: init and put add a version, del drops the
-    cell's newest version, wipe clears the cell."""
-    out = []
-    for (fam, qual), cell in pdf.groupby(["family", "qualifier"], sort=False):
-        versions: dict[int, str] = {}
-        for kind, ver, value in cell.sort_values("seq", kind="stable")[["kind", "version_ms", "value"]].itertuples(
-                index=False, name=None):
+def replay(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replays events sorted by cell and edit order: init and put set a version, del drops the cell's newest
+    version, wipe clears the cell.  Gives the versions that are left; memory holds those of one cell."""
+    cell, versions, newest = None, {}, []
+    schema = pa.schema([(c, pa.int64() if c == "version_ms" else pa.string()) for c in STORE_COLUMNS])
+
+    def left(cells: list[tuple]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*cells) if cells else [()] * len(schema), schema)], schema=schema)
+
+    for batch in batches:
+        out = []
+        for *key, kind, version, value in zip(*(batch.column(batch.schema.names.index(c)).to_pylist() for c in (*CELL, "kind", "version_ms", "value"))):
+            if key != cell:
+                out.extend((*cell, *v) for v in versions.items())
+                cell, versions, newest = key, {}, []
             if kind in ("init", "put"):
-                versions[int(ver)] = value
-            elif kind == "del":
-                if versions:
-                    versions.pop(max(versions))
+                versions[version] = value
+                heapq.heappush(newest, -version)
+            elif kind == "wipe":
+                versions, newest = {}, []
             else:
-                versions.clear()
-        out.extend((fam, qual, v, x) for v, x in versions.items())
-    key = pdf["row_key"].iloc[0]
-    return pd.DataFrame({"row_key": pd.Series([key] * len(out), dtype=object),
-                         "family": pd.Series([o[0] for o in out], dtype=object),
-                         "qualifier": pd.Series([o[1] for o in out], dtype=object),
-                         "version_ms": pd.Series([o[2] for o in out], dtype="int64"),
-                         "value": pd.Series([o[3] for o in out], dtype=object)})
+                # A version that was put twice or dropped already is still in the heap.
+                while newest and -newest[0] not in versions:
+                    heapq.heappop(newest)
+                if newest:
+                    del versions[-heapq.heappop(newest)]
+        yield left(out)
+    if versions:
+        yield left([(*cell, *v) for v in versions.items()])
 
 
 def compact(cells: DataFrame, edits: DataFrame) -> DataFrame:
@@ -116,8 +126,8 @@ def compact(cells: DataFrame, edits: DataFrame) -> DataFrame:
 
     Cells no edit touches are kept by an anti-join.  The events of each
     touched cell (its versions, puts, cell deletes, and the family and row
-    deletes that reach it) are replayed in edit order, one row key per group;
-    a row key holds a handful of cells, so the groups stay small.
+    deletes that reach it) are replayed in edit order, in one pass over sorted
+    events.
     """
     store = cells.select(*STORE_COLUMNS)
     puts = edits.filter((F.col("op") == "put") & F.col("family").isNotNull() & F.col("qualifier").isNotNull())
@@ -139,5 +149,5 @@ def compact(cells: DataFrame, edits: DataFrame) -> DataFrame:
     untouched = store.join(touched, CELL, "left_anti")
     init = store.join(touched, CELL, "left_semi").select(*CELL, F.lit(-1).cast("bigint").alias("seq"),
                                                           F.lit("init").alias("kind"), "version_ms", "value")
-    replayed = init.unionByName(events).groupBy("row_key").applyInPandas(_replay_row, STORE_SCHEMA)
-    return untouched.unionByName(replayed)
+    ordered = init.unionByName(events).repartition(*CELL).sortWithinPartitions(*CELL, "seq")
+    return untouched.unionByName(ordered.mapInArrow(replay, STORE_SCHEMA))

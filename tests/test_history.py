@@ -1,5 +1,9 @@
 """History store edits against a brute-force replay of the same edits."""
 
+import random
+
+import pyarrow as pa
+
 from gaugeline.operators import history as h
 
 CELLS = "row_key string, family string, qualifier string, value string, version_ms bigint"
@@ -43,6 +47,37 @@ def test_compact_matches_replay(spark):
     assert rows(h.compact(c, e)) == brute(CELL_ROWS, EDIT_ROWS, {"put", "delete"})
 
 
+def test_compact_replays_many_versions_in_one_pass(spark):
+    """Made-up cells with many versions, put again and deleted in turn, in more than one Arrow batch."""
+    rng = random.Random(3)
+    key = lambda: (f"k{rng.randint(0, 9)}", rng.choice(["info", "raw"]), rng.choice("ab"))
+    stored = {(*key(), v): f"x{v}" for v in rng.choices(range(40), k=300)}
+    cells = [(r, f, q, value, v) for (r, f, q, v), value in stored.items()]
+    edits = []
+    for i in range(400):
+        r, f, q = key()
+        if rng.random() < 0.5:
+            edits.append((i, "put", r, f, q, f"y{i}", rng.randint(0, 40)))
+        else:
+            edits.append((i, "delete", r, f if i % 20 else None, q if i % 10 else None, None, 99))
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    try:
+        found = h.compact(spark.createDataFrame(cells, CELLS), spark.createDataFrame(edits, EDITS))
+        assert rows(found) == brute(cells, edits, {"put", "delete"})
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+
+
+def test_replay_carries_a_cell_from_batch_to_batch():
+    names = [*h.CELL, "kind", "version_ms", "value"]
+    events = [("k", "f", "q", "init", 1, "a"), ("k", "f", "q", "put", 5, "b"), ("k", "f", "q", "del", None, None), ("k", "f", "q", "put", 3, "c"),
+              ("m", "f", "q", "put", 1, "d"), ("m", "f", "q", "wipe", None, None), ("n", "f", "q", "put", 2, "e")]
+    batches = [pa.RecordBatch.from_pylist([dict(zip(names, e))], pa.schema([(c, pa.int64() if c == "version_ms" else pa.string()) for c in names]))
+               for e in events]
+    found = [tuple(r.values()) for b in h.replay(batches) for r in b.to_pylist()]
+    assert found == [("k", "f", "q", 1, "a"), ("k", "f", "q", 3, "c"), ("n", "f", "q", 2, "e")]
+
+
 def test_delete_matches_replay(spark):
     c, e = spark.createDataFrame(CELL_ROWS, CELLS), spark.createDataFrame(EDIT_ROWS, EDITS)
     out = rows(h.delete(c, e))
