@@ -4,7 +4,7 @@ despiking and alarm throttling.
 Each depends on its own earlier decisions, so neither a window function nor an
 aggregate expresses it.  Rows are partitioned by sensor, or by stretches of a
 sensor's series between which no state passes (``in_stretches``), and sorted by
-(sensor, arrival order) inside each partition; one ``mapInPandas`` pass then
+(sensor, arrival order) inside each partition; one pass in Python then
 walks the partition's Arrow batches in order and carries each sensor's small
 state from batch to batch.  No sensor's readings are ever gathered into one
 frame: memory holds one batch plus the state (for the hold, the readings of
@@ -29,6 +29,8 @@ from gaugeline.operators.series import SLICE, SLICE_MS, with_earlier
 HOLD_MS = 2_000
 # After an emitted alarm, a sensor's further alarms are suppressed this long.
 ALARM_SPACING_MS = 10_000
+#: A sensor with more than one in so many rows is divided between tasks; there are fewer such sensors than this.
+BUSY = 200
 
 
 def in_order(df: DataFrame, key: str, order: list[str], partitions: int | None = None) -> DataFrame:
@@ -38,35 +40,45 @@ def in_order(df: DataFrame, key: str, order: list[str], partitions: int | None =
 
 
 def in_stretches(rows: DataFrame, order: list[str], until: Column, clock: Column, cut_after: bool = False,
-                 slice_ms: int = SLICE_MS) -> DataFrame:
+                 slice_ms: int = SLICE_MS, copies: bool = False) -> DataFrame:
     """Rows partitioned by stretches of each sensor's series that can be walked apart, sorted by sensor and ``order``.
 
     ``until`` is how long a row can influence later ones, null for never.  The
-    series is cut at the first row of an arrival-time slice whose ``clock`` lies
+    series of a busy sensor, one with more than one in ``BUSY`` of all rows, is
+    cut once in each arrival-time slice that has a row whose ``clock`` lies
     beyond every earlier ``until`` (after that row with ``cut_after``); a slice
     without such a row continues the stretch before it.  So the work of a busy
-    sensor spreads over tasks and the result stays that of one pass.  The first
-    column of ``order`` is the arrival time in milliseconds.
+    sensor spreads over tasks and the result stays that of one pass.  Other
+    sensors are one stretch each.  The first column of ``order`` is the arrival
+    time in milliseconds.  With ``copies`` rows that are equal in sensor and
+    ``order`` are copies, of which one stays.
+
+    The cuts are found on the few columns that they need, so whole rows are
+    moved only once.
     """
     keys = ["sensor_id", "_slice"]
-    r = rows.withColumns({"_slice": F.floor(F.col(order[0]) / slice_ms), "_until": until, "_clock": clock}).repartition(*keys)
-    slices = Window.partitionBy("sensor_id").orderBy("_slice")
-    earlier = slices.rowsBetween(Window.unboundedPreceding, -1)
-    within = Window.partitionBy(*keys).orderBy(*order)
-    before = r.groupBy(*keys).agg(F.max("_until").alias("_most")).select(*keys, F.max("_most").over(earlier).alias("_before"))
-    reach = F.max("_until").over(within.rowsBetween(Window.unboundedPreceding, 0 if cut_after else -1))
-    r = r.join(before, keys).withColumn("_cut", F.coalesce(F.col("_clock") > F.greatest("_before", reach), F.col("_clock").isNotNull()))
-    if cut_after:
-        r = r.withColumn("_cut", F.coalesce(F.lag("_cut").over(within), F.lit(False)))
-    r = r.withColumn("_begun", F.max("_cut").over(within.rowsBetween(Window.unboundedPreceding, 0)))
-    begins = r.groupBy(*keys).agg(F.max(F.when(F.col("_cut"), F.col("_slice"))).alias("_begin"))
-    # What lies before a sensor's first cut stays with the stretch behind it.
-    begins = begins.select(*keys, F.coalesce(
-        F.last("_begin", True).over(earlier),
-        F.first("_begin", True).over(slices.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))).alias("_open"))
-    r = r.join(begins, keys).withColumn("_stretch", F.when(F.col("_begun") & F.col("_open").isNotNull() & (F.col("_open") < F.col("_slice")),
-                                                           F.col("_slice")).otherwise(F.col("_open")))
-    return r.repartition("sensor_id", "_stretch").sortWithinPartitions("sensor_id", *order).select(*rows.columns)
+    r = rows.withColumn("_slice", F.floor(F.col(order[0]) / slice_ms))
+    sizes = rows.groupBy("sensor_id").agg(F.count(F.lit(1)).alias("_rows"))
+    every = sizes.agg(F.sum("_rows").alias("_every"))
+    busy = sizes.join(F.broadcast(every), F.col("_rows") * BUSY > F.col("_every")).select("sensor_id")
+    narrow = r.select(*keys, *order, until.alias("_until"), clock.alias("_clock")).join(F.broadcast(busy), "sensor_id", "left_semi")
+    within = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0 if cut_after else -1)
+    narrow = narrow.withColumn("_reach", F.max("_until").over(within))
+    free = F.when(F.col("_reach").isNull() | (F.col("_clock") > F.col("_reach")), F.col("_clock"))
+    # Of the rows that no earlier one of their slice reaches, that with the latest clock is free of earlier slices if any is.
+    slices = narrow.groupBy(*keys).agg(F.max("_until").alias("_until"), F.max(free).alias("_free"), F.max_by(F.struct(*order), free).alias("_at"))
+    earlier = Window.partitionBy("sensor_id").orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    slices = slices.withColumn("_before", F.max("_until").over(earlier))
+    slices = slices.withColumn("_at", F.when(F.col("_before").isNull() | (F.col("_free") > F.col("_before")), F.col("_at")))
+    slices = slices.select(*keys, "_at", F.last(F.when(F.col("_at").isNotNull(), F.col("_slice")), True).over(earlier).alias("_open"))
+
+    own = F.struct(*order)
+    begun = own > F.col("_at") if cut_after else own >= F.col("_at")
+    stretch = F.when(begun, F.col("_slice")).otherwise(F.coalesce("_open", F.lit(-1)))
+    r = r.join(F.broadcast(slices), keys, "left").withColumn("_stretch", stretch).select(*rows.columns, "_stretch").repartition("sensor_id", "_stretch")
+    if copies:
+        r = r.dropDuplicates(["sensor_id", "_stretch", *order])
+    return r.sortWithinPartitions("sensor_id", "_stretch", *order).select(*rows.columns)
 
 
 def _band(lo: float, x: float, hi: float) -> bool:
@@ -81,6 +93,8 @@ HOLD_INPUT = ["sensor_id", "topic", "kafka_partition", "kafka_offset", "pos", "i
 HOLD_SCHEMA = ("sensor_id string, topic string, kafka_partition int, kafka_offset bigint, pos int, time bigint, "
                "level int, value float, repaired boolean, emit_topic string, emit_partition int, emit_offset bigint, "
                "emit_rtime bigint, emit_ingest_ms bigint, emit_seq bigint, ingest_ms bigint, channels string")
+_ARROW = {"string": pa.string(), "int": pa.int32(), "bigint": pa.int64(), "float": pa.float32(), "boolean": pa.bool_()}
+HOLD_TYPES = {name: _ARROW[kind] for name, kind in (c.split() for c in HOLD_SCHEMA.split(", "))}
 
 
 def _repair(buf: list[tuple], lo: float, hi: float) -> list[float]:
@@ -123,8 +137,8 @@ def hold_step(r: tuple, buf: list[tuple], deadline, hold_ms: int = HOLD_MS, both
     return [(b, v, r, ok) for b, v in zip(buf, values)], [], None
 
 
-def hold_despike(batches: Iterator[pd.DataFrame], hold_ms: int = HOLD_MS, flush_open: bool = False,
-                 reprocess_closer: bool = False, both_bounds_on_last: bool = False) -> Iterator[pd.DataFrame]:
+def hold_despike(batches: Iterable[pa.RecordBatch], hold_ms: int = HOLD_MS, flush_open: bool = False,
+                 reprocess_closer: bool = False, both_bounds_on_last: bool = False) -> Iterator[pa.RecordBatch]:
     """Hold-and-repair despiking over rows sorted by sensor and arrival order.
 
     Idle: a reading in band (``burr_min < v < burr_max``), or with a missing
@@ -138,44 +152,79 @@ def hold_despike(batches: Iterator[pd.DataFrame], hold_ms: int = HOLD_MS, flush_
     and ``flush_open`` change that, and ``both_bounds_on_last`` tests the last
     buffered value against both limits.
     """
-    names = [c.split()[0] for c in HOLD_SCHEMA.split(", ")]
-    key, buf, deadline, seq = None, [], None, 0
-    for pdf in batches:
-        n = len(pdf)
-        cols = [pdf[c].to_numpy() for c in HOLD_INPUT]
-        sid, (direct, stops) = cols[0], _idle_path(cols)
-        parts, out = [], []
-        i = 0
+    key, buf, deadline, seq, held = None, [], None, 0, None
+    for batch in batches:
+        # The readings of an open hold come again as the first rows, so that every row has a place in this batch.
+        rows = pa.Table.from_batches([batch] if held is None else [held, batch]).combine_chunks()
+        start, n = len(rows) - len(batch), len(rows)
+        buf = [(k, *r[1:]) for k, r in enumerate(buf)]
+        column = lambda name: rows.column(name).to_numpy()
+        sid, times, v, lo, hi = (column(c) for c in ("sensor_id", "time", "v", "burr_min", "burr_max"))
+        direct, stops = _idle_path([sid, *[None] * 8, v, lo, hi])
+        out = _Emitted(seq)
+        i = start
         while i < n:
             if sid[i] != key:
                 if flush_open and buf:
-                    out.extend(_row(b, b[9], False, buf[-1], seq) for b in buf)
-                    seq += 1
+                    out.held([(r, r[9], buf[-1], False) for r in buf])
                 key, buf, deadline = sid[i], [], None
             if deadline is None and direct[i]:
                 k = np.searchsorted(stops, i, side="right")
                 j = int(stops[k]) if k < len(stops) else n
-                parts.append(_bulk(cols, i, j, seq))
-                seq += j - i
+                out.passed(i, j)
                 i = j
                 continue
-            r = tuple(c[i] for c in cols)
+            r = (i, *[None] * 6, times[i], None, v[i], lo[i], hi[i])
             was_open = deadline is not None
             emitted, buf, deadline = hold_step(r, buf, deadline, hold_ms, both_bounds_on_last)
-            if emitted:
-                out.extend(_row(b, x, ok, e, seq) for b, x, e, ok in emitted)
-                seq += 1
+            out.held(emitted)
             if was_open and deadline is None and reprocess_closer:
                 emitted, buf, deadline = hold_step(r, buf, deadline, hold_ms, both_bounds_on_last)
-                if emitted:
-                    out.extend(_row(b, x, ok, e, seq) for b, x, e, ok in emitted)
-                    seq += 1
+                out.held(emitted)
             i += 1
-        if out or not parts:
-            parts.append(pd.DataFrame(out, columns=names))
-        yield pd.concat(parts, ignore_index=True) if len(parts) > 1 else parts[0]
+        yield out.batch(rows, v)
+        seq = out.seq
+        held = rows.take(pa.array([r[0] for r in buf], pa.int64())).combine_chunks().to_batches()[0] if buf else None
     if flush_open and buf:
-        yield pd.DataFrame([_row(b, b[9], False, buf[-1], seq) for b in buf], columns=names)
+        out, buf = _Emitted(seq), [(k, *r[1:]) for k, r in enumerate(buf)]
+        out.held([(r, r[9], buf[-1], False) for r in buf])
+        yield out.batch(pa.Table.from_batches([held]), held.column("v").to_numpy(zero_copy_only=False))
+
+
+class _Emitted:
+    """Readings that a batch emits, by their places and those of their emitting readings."""
+
+    def __init__(self, seq: int) -> None:
+        self.seq, self.parts = seq, []
+
+    def passed(self, i: int, j: int) -> None:
+        """Rows ``i`` to ``j`` as they are, each under its own packet."""
+        own = np.arange(i, j)
+        self.parts.append((own, own, None, False, np.arange(self.seq, self.seq + j - i)))
+        self.seq += j - i
+
+    def held(self, emitted: list[tuple]) -> None:
+        """Readings that one later reading releases, as ``hold_step`` returns them."""
+        if emitted:
+            places, values, by, repaired = zip(*[(r[0], value, e[0], ok) for r, value, e, ok in emitted])
+            self.parts.append((places, by, values, repaired[0], [self.seq] * len(places)))
+            self.seq += 1
+
+    def batch(self, rows: pa.Table, v: np.ndarray) -> pa.RecordBatch:
+        join = lambda parts: np.concatenate([np.zeros(0, np.int64), *parts]).astype(np.int64)
+        own, by, seqs = (join([p[k] for p in self.parts]) for k in (0, 1, 4))
+        value, repaired, at = v[own].astype(np.float32), np.zeros(len(own), bool), 0
+        for places, _, values, ok, _ in self.parts:
+            if values is not None:
+                value[at:at + len(places)], repaired[at:at + len(places)] = values, ok
+            at += len(places)
+        made = {"value": pa.array(value), "repaired": pa.array(repaired), "emit_seq": pa.array(seqs)}
+        emitter = {"emit_topic": "topic", "emit_partition": "kafka_partition", "emit_offset": "kafka_offset", "emit_rtime": "rtime",
+                   "emit_ingest_ms": "ingest_ms"}
+        of_own, of_emitter = rows.take(pa.array(own)), rows.take(pa.array(by))
+        columns = {c: made[c] if c in made else of_emitter.column(emitter[c]) if c in emitter else of_own.column(c) for c in HOLD_TYPES}
+        return pa.table({c: x.cast(HOLD_TYPES[c]) for c, x in columns.items()}).combine_chunks().to_batches(max_chunksize=len(own) or None)[0] if len(own) else (
+            pa.RecordBatch.from_pylist([], pa.schema(HOLD_TYPES)))
 
 
 def _idle_path(cols: list) -> tuple[np.ndarray, np.ndarray]:
@@ -188,20 +237,6 @@ def _idle_path(cols: list) -> tuple[np.ndarray, np.ndarray]:
     return direct, np.flatnonzero(~direct | change)
 
 
-def _bulk(cols: list, i: int, j: int, seq: int) -> pd.DataFrame:
-    """Rows ``i`` to ``j`` emitted as they are, each under its own packet (the idle in-band path)."""
-    s = slice(i, j)
-    return pd.DataFrame({
-        "sensor_id": cols[0][s], "topic": cols[1][s], "kafka_partition": cols[2][s].astype(np.int64),
-        "kafka_offset": cols[3][s].astype(np.int64), "pos": cols[4][s].astype(np.int64),
-        "time": cols[7][s].astype(np.int64), "level": cols[8][s].astype(np.int64),
-        "value": cols[9][s].astype(np.float32), "repaired": np.zeros(j - i, dtype=bool),
-        "emit_topic": cols[1][s], "emit_partition": cols[2][s].astype(np.int64),
-        "emit_offset": cols[3][s].astype(np.int64), "emit_rtime": cols[6][s].astype(np.int64),
-        "emit_ingest_ms": cols[5][s].astype(np.int64), "emit_seq": np.arange(seq, seq + j - i, dtype=np.int64),
-        "ingest_ms": cols[5][s].astype(np.int64), "channels": cols[12][s]})
-
-
 def outer_level(v: float, u1, d1, u2, d2, u3, d3) -> int:
     """Outer-band level of one value; comparisons with a missing threshold or NaN are false."""
     def gt(x, t):
@@ -218,14 +253,9 @@ def outer_level(v: float, u1, d1, u2, d2, u3, d3) -> int:
     return 0
 
 
-def _row(r: tuple, value: float, repaired: bool, emitter: tuple, seq: int) -> tuple:
-    return (r[0], r[1], int(r[2]), int(r[3]), int(r[4]), int(r[7]), int(r[8]), float(np.float32(value)), repaired,
-            emitter[1], int(emitter[2]), int(emitter[3]), int(emitter[6]), int(emitter[5]), seq, int(r[5]), r[12])
-
-
 def walked_holds(ordered: DataFrame, hold_ms: int = HOLD_MS, **options) -> DataFrame:
-    """``hold_despike`` over sorted readings.  A missing value is NaN: readings have a value, and pandas knows one kind of missing."""
-    return ordered.mapInPandas(lambda it: hold_despike(it, hold_ms, **options), HOLD_SCHEMA).withColumn("value", nan_if_missing("value"))
+    """``hold_despike`` over sorted readings.  A missing value is NaN."""
+    return ordered.mapInArrow(lambda it: hold_despike(it, hold_ms, **options), HOLD_SCHEMA).withColumn("value", nan_if_missing("value"))
 
 
 def nan_if_missing(name: str) -> Column:

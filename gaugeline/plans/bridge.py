@@ -1,7 +1,7 @@
 """Bridge job: status and data-type routing, hold-and-repair despiking, zero
 offset, shifted-band grading, throttled alarms and the recent series.
 
-Packets are de-duplicated, joined to the configuration intervals and divided
+Packets are joined to the configuration intervals, de-duplicated and divided
 into stretches of each sensor's series across which no spike hold can reach;
 every stretch is unpacked and walked in arrival order, so a busy sensor's
 readings are shared by several tasks.
@@ -20,7 +20,7 @@ from gaugeline.plans.configuration import BRIDGE_FIELDS, bridge_readings_asof
 from gaugeline.plans.outputs import published
 from gaugeline.plans.readings import (KEY, raw_output, recent_members, latest_n, threshold_breach_readings,
                                       zero_by_data_type)
-from gaugeline.sources.packets import COORDINATES, distinct_packets, read_packets, read_table, unpack
+from gaugeline.sources.packets import read_packets, read_table, unpack
 
 BRIDGE_PREFIX = "tlm.bridge"
 ARRIVAL = ["ingest_ms", "topic", "kafka_partition", "kafka_offset", "pos"]
@@ -28,24 +28,25 @@ ARRIVAL = ["ingest_ms", "topic", "kafka_partition", "kafka_offset", "pos"]
 
 def despike(packets: DataFrame, changes: DataFrame, slice_ms: int = seq.SLICE_MS, **options) -> DataFrame:
     """Hold-and-repair despiking of bridge ``PV`` readings under the configuration in force at ingest."""
-    pv = distinct_packets(packets.filter(F.col("data_type") == "PV"))
+    pv = packets.filter(F.col("data_type") == "PV")
     iv = cfg.validity(cfg.bridge_events(changes))
     p = cfg.attach_asof(pv, iv, "sensor_id", "ingest_ms", ["burr_min", "burr_max"])
     p = p.select(*KEY, "ingest_ms", "burr_min", "burr_max", F.col("time"),
-                 F.filter("entries", lambda e: F.size(e["values"]) > 0).alias("_usable"), "entries")
+                 "entries")
+    usable = F.filter("entries", lambda e: F.size(e["values"]) > 0)
     lo, hi = F.col("burr_min"), F.col("burr_max")
 
     def passes(e):
         v = F.get(e["values"], 0)
         return F.coalesce(F.isnan(lo) | F.isnan(hi) | (gt(v, lo) & lt(v, hi)), F.lit(True))
 
-    held = F.array_max(F.transform(F.filter("_usable", lambda e: ~passes(e)), lambda e: e["time"])) + seq.HOLD_MS
-    last = F.get("_usable", F.size("_usable") - 1)
-    p = seq.in_stretches(p, ARRIVAL[:-1], held, F.when(passes(last), last["time"]), cut_after=True, slice_ms=slice_ms)
+    held = F.array_max(F.transform(F.filter(usable, lambda e: ~passes(e)), lambda e: e["time"])) + seq.HOLD_MS
+    last = F.element_at(F.when(F.size(usable) > 0, usable), -1)
+    p = seq.in_stretches(p, ARRIVAL[:-1], held, F.when(passes(last), last["time"]), cut_after=True, slice_ms=slice_ms, copies=True)
+    # Packets are sorted, and unpacking keeps their order.
     r = (unpack(p, [*KEY, "ingest_ms", "burr_min", "burr_max"]).filter(F.size("values") > 0)
          .withColumn("v", first_value()).withColumn("channels", seq.further_channels()))
-    ordered = r.select(*seq.HOLD_INPUT).sortWithinPartitions("sensor_id", *ARRIVAL)
-    return seq.walked_holds(ordered, **options)
+    return seq.walked_holds(r.select(*seq.HOLD_INPUT), **options)
 
 
 DESPIKE_COLUMNS = [*KEY, "pos", "time", "value", "repaired", "emit_topic", "emit_partition", "emit_offset",

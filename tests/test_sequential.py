@@ -2,6 +2,7 @@
 
 import random
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from gaugeline.plans import bridge, water
@@ -165,3 +166,17 @@ def test_divided_series_equal_one_pass(spark):
         marked = seq.throttle_alarms(r, bridge.ARRIVAL, mark="alarm", slice_ms=slice_ms)
         assert marked.count() == r.count()
         assert sorted((x.kafka_offset, x.pos) for x in marked.filter("alarm").collect()) == sorted(expected)
+
+
+def test_holds_cross_batches():
+    """Made-up readings of two sensors in batches of three rows: an open hold goes on with the next batch."""
+    names = dict(zip(seq.HOLD_INPUT, ["S", "t", 0, 0, 0, 0, 0, 0, 0, 1.0, -10.0, 10.0, None]))
+    types = {"sensor_id": pa.string(), "topic": pa.string(), "channels": pa.string(), "v": pa.float32(), "burr_min": pa.float64(), "burr_max": pa.float64()}
+    schema = pa.schema([(c, types.get(c, pa.int64())) for c in names])
+    values = [(0, 1.0), (1, 50.0), (900, 3.0), (1800, 60.0), (2500, 4.0), (2600, 5.0)]
+    rows = [names | {"sensor_id": s, "time": t, "kafka_offset": k, "v": v} for s in "AB" for k, (t, v) in enumerate(values)]
+    batches = [pa.RecordBatch.from_pylist(rows[i:i + 3], schema) for i in range(0, len(rows), 3)]
+    found = [(r["sensor_id"], r["time"], r["value"], r["repaired"], r["emit_offset"]) for b in seq.hold_despike(batches) for r in b.to_pylist()]
+    one = [(0, 1.0, False, 0), (1, 0.0, False, 4), (900, 3.0, False, 4), (1800, 3.0, False, 4), (2600, 5.0, False, 5)]
+    assert [f[:2] for f in found] == [(s, x[0]) for s in "AB" for x in one]
+    assert [f[4] for f in found] == [x[3] for x in one] * 2
