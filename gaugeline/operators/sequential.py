@@ -138,7 +138,7 @@ def hold_step(r: tuple, buf: list[tuple], deadline, hold_ms: int = HOLD_MS, both
 
 
 def hold_despike(batches: Iterable[pa.RecordBatch], hold_ms: int = HOLD_MS, flush_open: bool = False,
-                 reprocess_closer: bool = False, both_bounds_on_last: bool = False) -> Iterator[pa.RecordBatch]:
+                 reprocess_closer: bool = False, both_bounds_on_last: bool = False, keep_open: bool = False) -> Iterator[pa.RecordBatch]:
     """Hold-and-repair despiking over rows sorted by sensor and arrival order.
 
     Idle: a reading in band (``burr_min < v < burr_max``), or with a missing
@@ -150,7 +150,8 @@ def hold_despike(batches: Iterable[pa.RecordBatch], hold_ms: int = HOLD_MS, flus
     emitted under the closing packet.  The closing reading itself is dropped
     and an unclosed hold emits nothing, as in the original; ``reprocess_closer``
     and ``flush_open`` change that, and ``both_bounds_on_last`` tests the last
-    buffered value against both limits.
+    buffered value against both limits.  With ``keep_open`` readings of holds
+    that are still open come as they are, with ``emit_seq`` -1.
     """
     key, buf, deadline, seq, held = None, [], None, 0, None
     for batch in batches:
@@ -167,6 +168,8 @@ def hold_despike(batches: Iterable[pa.RecordBatch], hold_ms: int = HOLD_MS, flus
             if sid[i] != key:
                 if flush_open and buf:
                     out.held([(r, r[9], buf[-1], False) for r in buf])
+                elif keep_open:
+                    out.open(buf)
                 key, buf, deadline = sid[i], [], None
             if deadline is None and direct[i]:
                 k = np.searchsorted(stops, i, side="right")
@@ -185,9 +188,12 @@ def hold_despike(batches: Iterable[pa.RecordBatch], hold_ms: int = HOLD_MS, flus
         yield out.batch(rows, v)
         seq = out.seq
         held = rows.take(pa.array([r[0] for r in buf], pa.int64())).combine_chunks().to_batches()[0] if buf else None
-    if flush_open and buf:
+    if (flush_open or keep_open) and buf:
         out, buf = _Emitted(seq), [(k, *r[1:]) for k, r in enumerate(buf)]
-        out.held([(r, r[9], buf[-1], False) for r in buf])
+        if flush_open:
+            out.held([(r, r[9], buf[-1], False) for r in buf])
+        else:
+            out.open(buf)
         yield out.batch(pa.Table.from_batches([held]), held.column("v").to_numpy(zero_copy_only=False))
 
 
@@ -210,6 +216,10 @@ class _Emitted:
             self.parts.append((places, by, values, repaired[0], [self.seq] * len(places)))
             self.seq += 1
 
+    def open(self, buf: list[tuple]) -> None:
+        places = [r[0] for r in buf]
+        self.parts.append((places, places, None, False, [-1] * len(places)))
+
     def batch(self, rows: pa.Table, v: np.ndarray) -> pa.RecordBatch:
         join = lambda parts: np.concatenate([np.zeros(0, np.int64), *parts]).astype(np.int64)
         own, by, seqs = (join([p[k] for p in self.parts]) for k in (0, 1, 4))
@@ -237,22 +247,6 @@ def _idle_path(cols: list) -> tuple[np.ndarray, np.ndarray]:
     return direct, np.flatnonzero(~direct | change)
 
 
-def outer_level(v: float, u1, d1, u2, d2, u3, d3) -> int:
-    """Outer-band level of one value; comparisons with a missing threshold or NaN are false."""
-    def gt(x, t):
-        return t is not None and bool(x > t)
-
-    def lt(x, t):
-        return t is not None and bool(x < t)
-    if gt(v, u1) or lt(v, d1):
-        return 1
-    if (gt(v, u2) and lt(v, u1)) or (gt(v, d1) and lt(v, d2)):
-        return 2
-    if (gt(v, u3) and lt(v, u2)) or (gt(v, d2) and lt(v, d3)):
-        return 3
-    return 0
-
-
 def walked_holds(ordered: DataFrame, hold_ms: int = HOLD_MS, **options) -> DataFrame:
     """``hold_despike`` over sorted readings.  A missing value is NaN."""
     return ordered.mapInArrow(lambda it: hold_despike(it, hold_ms, **options), HOLD_SCHEMA).withColumn("value", nan_if_missing("value"))
@@ -335,13 +329,17 @@ def release_holds(batches: Iterator[pd.DataFrame], now: int, timeout_ms: int, ho
         yield pd.DataFrame(left_open(), columns=names)
 
 
-def released_holds(readings: DataFrame, now: int, timeout_ms: int, hold_ms: int = HOLD_MS, slice_ms: int = SLICE_MS) -> DataFrame:
-    """``release_holds`` over readings (columns ``HOLD_INPUT``); a busy sensor's series is shared by several tasks."""
+def between_holds(readings: DataFrame, hold_ms: int = HOLD_MS, slice_ms: int = SLICE_MS) -> DataFrame:
+    """Readings (columns ``HOLD_INPUT``) in arrival order, divided where no hold can be open."""
     v, lo, hi = (F.col(c) for c in ("v", "burr_min", "burr_max"))
     passes = F.coalesce(F.isnan(lo) | F.isnan(hi) | (gt(v, lo) & lt(v, hi)), F.lit(True))
-    ordered = in_stretches(readings.select(*HOLD_INPUT), ORDER, F.when(~passes, F.col("time") + hold_ms), F.when(passes, F.col("time")),
-                           cut_after=True, slice_ms=slice_ms)
-    walked = ordered.mapInPandas(lambda it: release_holds(it, now, timeout_ms, hold_ms), RELEASE_SCHEMA)
+    return in_stretches(readings.select(*HOLD_INPUT), ORDER, F.when(~passes, F.col("time") + hold_ms), F.when(passes, F.col("time")),
+                        cut_after=True, slice_ms=slice_ms)
+
+
+def released_holds(readings: DataFrame, now: int, timeout_ms: int, hold_ms: int = HOLD_MS, slice_ms: int = SLICE_MS) -> DataFrame:
+    """``release_holds`` over readings (columns ``HOLD_INPUT``); a busy sensor's series is shared by several tasks."""
+    walked = between_holds(readings, hold_ms, slice_ms).mapInPandas(lambda it: release_holds(it, now, timeout_ms, hold_ms), RELEASE_SCHEMA)
     return walked.withColumns({"v": nan_if_missing("v"), "value": nan_if_missing("value")})
 
 

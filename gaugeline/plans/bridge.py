@@ -109,12 +109,17 @@ def throttled_alarms(spark: SparkSession, data_dir: str) -> DataFrame:
     return throttled(read_packets(spark, data_dir, BRIDGE_PREFIX), read_table(spark, data_dir, "config_changes"))
 
 
+EMISSION = ["emit_ingest_ms", "emit_topic", "emit_partition", "emit_offset", "pos", "kafka_offset"]
+
+
+def raised(processed_rows: DataFrame) -> DataFrame:
+    """Graded processed readings above level 0, received with their emitting packets."""
+    return processed_rows.filter(F.col("graded") & (F.col("level") > 0)).withColumn("rtime", F.col("emit_rtime"))
+
+
 def alarm_feed(processed_rows: DataFrame) -> DataFrame:
     """Graded processed readings above level 0, throttled in order of their emitting packets."""
-    a = (processed_rows.filter(F.col("graded") & (F.col("level") > 0))
-         .withColumn("rtime", F.col("emit_rtime")))
-    order = ["emit_ingest_ms", "emit_topic", "emit_partition", "emit_offset", "pos", "kafka_offset"]
-    return seq.throttle_alarms(a, order, slice_ms=None)
+    return seq.throttle_alarms(raised(processed_rows), EMISSION, slice_ms=None)
 
 
 MARKED_COLUMNS = [*KEY, "pos", "rtime", "time", "value", "graded", "level", "alarm"]
