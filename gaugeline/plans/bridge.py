@@ -130,6 +130,8 @@ def marked_alarms(packets: DataFrame, changes: DataFrame, slice_ms: int = seq.SL
     g = graded_by_emitter(despike(packets, changes, slice_ms), changes).select(
         *KEY, "pos", "ingest_ms", F.col("emit_rtime").alias("rtime"), "time", "value", "graded", "level",
         (F.col("graded") & (F.col("level") > 0)).alias("alarm"))
+    # Throttling divides the series anew, which reads them several times.
+    g = published(packets.sparkSession, {"graded": g}, "marked-alarms")["graded"]
     return seq.throttle_alarms(g, ARRIVAL, mark="alarm", slice_ms=slice_ms).select(*MARKED_COLUMNS)
 
 
