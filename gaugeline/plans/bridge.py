@@ -157,6 +157,7 @@ def other_types(packets: DataFrame, changes: DataFrame, dedup: bool = True) -> D
 
 
 JOB_COLUMNS = [*KEY, "pos", "time", "value", "values", "graded", "level", "emit_topic", "emit_partition", "emit_offset"]
+GRADED_COLUMNS = [*JOB_COLUMNS, "emit_rtime", "emit_ingest_ms", "status"]
 
 
 def run(packets: DataFrame, changes: DataFrame) -> dict[str, DataFrame]:
@@ -167,6 +168,8 @@ def run(packets: DataFrame, changes: DataFrame) -> dict[str, DataFrame]:
     packets = packets.filter(F.col("topic").startswith(BRIDGE_PREFIX))
     heard = cfg.attach_status(packets, changes).filter(_routed(F.col("status"))).select(*packets.columns)
     graded = zero_and_grade(despike(heard, changes), changes).withColumn("values", seq.all_channels())
+    # Three outputs are made of these readings, so they are despiked and written once.
+    graded = published(packets.sparkSession, {"graded": graded.select(*GRADED_COLUMNS)}, "bridge-graded")["graded"]
     proc = graded.filter(F.col("status").isNull() | (F.col("status") == "3"))
     # Despiked PV readings reach the recent series under normal and commissioning status.
     recent_rows = (graded.filter(_routed(F.col("status")))
