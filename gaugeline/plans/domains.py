@@ -130,6 +130,8 @@ def run_legacy(packets: DataFrame, changes: DataFrame, utc_offset_ms: int = DEFA
     g = (g.withColumn("_cutoff", cutoff).withColumn("graded", F.col("_cutoff").isNull() | (F.col("pos") < F.col("_cutoff")))
          .withColumn("level", F.when(F.col("graded"), gr.outer_bands_inner_first(first_value(), *ts))
                      .otherwise(F.col("out_level"))).withColumnRenamed("out_time", "time"))
+    # Three outputs are made of these readings, so they are despiked and written once.
+    g = published(packets.sparkSession, {"graded": g.select(*LEGACY_COLUMNS, "ingest_ms")}, "legacy-graded")["graded"]
     recent = g.select("sensor_id", "time", "values", "ingest_ms", domain_of("topic").alias("domain"))
     heard = legacy_packets(packets, changes, dedup=False).select(*packets.columns)
     return {"raw": raw_output(heard), "processed": g.select(*LEGACY_COLUMNS),
