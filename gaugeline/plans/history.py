@@ -101,23 +101,22 @@ def merge_readings(spark: SparkSession, batch: DataFrame, table_path: str) -> No
 
     Only the partitions the batch touches are rewritten.  Existing rows of
     those partitions are unioned with the batch; one row per reading identity
-    survives, the batch's version winning.  The merged rows are checkpointed
-    to the shared checkpoint folder before the partition overwrite, so the
-    write never reads the files it replaces.
+    survives, the batch's version winning.  Where there are existing rows, the
+    merged ones are checkpointed to the shared checkpoint folder before the
+    partition overwrite, so the write never reads the files it replaces.
     """
-    batch = batch.dropDuplicates(READING_ID)
-    merged = batch.withColumn("_new", F.lit(1))
+    merged = batch = batch.dropDuplicates(READING_ID)
     if any(name.startswith("domain=") for name in subfolders(spark, table_path)):
         current = spark.read.parquet(table_path)
         parts = batch.select("domain", "day").distinct()
         old = current.join(small_side(parts, 100_000), ["domain", "day"], "left_semi")
-        merged = merged.unionByName(old.withColumn("_new", F.lit(0)))
+        merged = batch.withColumn("_new", F.lit(1)).unionByName(old.withColumn("_new", F.lit(0)))
         merged = (merged.groupBy(*READING_ID)
                   .agg(F.max_by(F.struct(*[c for c in batch.columns if c not in READING_ID]), "_new").alias("r"))
                   .select(*READING_ID, "r.*"))
-    if spark.sparkContext.getCheckpointDir() is None:
-        work_dir(spark, "checkpoint")
-    merged = merged.drop("_new").checkpoint(eager=True)
+        if spark.sparkContext.getCheckpointDir() is None:
+            work_dir(spark, "checkpoint")
+        merged = merged.checkpoint(eager=True)
     (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("domain", "day").parquet(table_path))
 
