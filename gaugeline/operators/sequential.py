@@ -81,6 +81,38 @@ def in_stretches(rows: DataFrame, order: list[str], until: Column, clock: Column
     return r.sortWithinPartitions("sensor_id", "_stretch", *order).select(*rows.columns)
 
 
+def in_whole_stretches(rows: DataFrame, order: list[str], until: Column, clock: Column, cut_after: bool = False,
+                       slice_ms: int = SLICE_MS) -> DataFrame:
+    """Rows partitioned by stretches of each sensor's series that can be walked apart, sorted by sensor and ``order``.
+
+    ``until`` is how long a row can influence later ones, null for never.  The
+    series is cut at the first row of an arrival-time slice whose ``clock`` lies
+    beyond every earlier ``until`` (after that row with ``cut_after``); a slice
+    without such a row continues the stretch before it.  So the work of a busy
+    sensor spreads over tasks and the result stays that of one pass.  The first
+    column of ``order`` is the arrival time in milliseconds.
+    """
+    keys = ["sensor_id", "_slice"]
+    r = rows.withColumns({"_slice": F.floor(F.col(order[0]) / slice_ms), "_until": until, "_clock": clock}).repartition(*keys)
+    slices = Window.partitionBy("sensor_id").orderBy("_slice")
+    earlier = slices.rowsBetween(Window.unboundedPreceding, -1)
+    within = Window.partitionBy(*keys).orderBy(*order)
+    before = r.groupBy(*keys).agg(F.max("_until").alias("_most")).select(*keys, F.max("_most").over(earlier).alias("_before"))
+    reach = F.max("_until").over(within.rowsBetween(Window.unboundedPreceding, 0 if cut_after else -1))
+    r = r.join(before, keys).withColumn("_cut", F.coalesce(F.col("_clock") > F.greatest("_before", reach), F.col("_clock").isNotNull()))
+    if cut_after:
+        r = r.withColumn("_cut", F.coalesce(F.lag("_cut").over(within), F.lit(False)))
+    r = r.withColumn("_begun", F.max("_cut").over(within.rowsBetween(Window.unboundedPreceding, 0)))
+    begins = r.groupBy(*keys).agg(F.max(F.when(F.col("_cut"), F.col("_slice"))).alias("_begin"))
+    # What lies before a sensor's first cut stays with the stretch behind it.
+    begins = begins.select(*keys, F.coalesce(
+        F.last("_begin", True).over(earlier),
+        F.first("_begin", True).over(slices.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))).alias("_open"))
+    r = r.join(begins, keys).withColumn("_stretch", F.when(F.col("_begun") & F.col("_open").isNotNull() & (F.col("_open") < F.col("_slice")),
+                                                           F.col("_slice")).otherwise(F.col("_open")))
+    return r.repartition("sensor_id", "_stretch").sortWithinPartitions("sensor_id", *order).select(*rows.columns)
+
+
 def _band(lo: float, x: float, hi: float) -> bool:
     # NaN compares false on both sides, so it is never in band.
     return bool(lo < x < hi)
@@ -329,17 +361,17 @@ def release_holds(batches: Iterator[pd.DataFrame], now: int, timeout_ms: int, ho
         yield pd.DataFrame(left_open(), columns=names)
 
 
-def between_holds(readings: DataFrame, hold_ms: int = HOLD_MS, slice_ms: int = SLICE_MS) -> DataFrame:
+def between_holds(readings: DataFrame, hold_ms: int = HOLD_MS, slice_ms: int = SLICE_MS, divide=in_stretches) -> DataFrame:
     """Readings (columns ``HOLD_INPUT``) in arrival order, divided where no hold can be open."""
     v, lo, hi = (F.col(c) for c in ("v", "burr_min", "burr_max"))
     passes = F.coalesce(F.isnan(lo) | F.isnan(hi) | (gt(v, lo) & lt(v, hi)), F.lit(True))
-    return in_stretches(readings.select(*HOLD_INPUT), ORDER, F.when(~passes, F.col("time") + hold_ms), F.when(passes, F.col("time")),
-                        cut_after=True, slice_ms=slice_ms)
+    return divide(readings.select(*HOLD_INPUT), ORDER, F.when(~passes, F.col("time") + hold_ms), F.when(passes, F.col("time")),
+                  cut_after=True, slice_ms=slice_ms)
 
 
 def released_holds(readings: DataFrame, now: int, timeout_ms: int, hold_ms: int = HOLD_MS, slice_ms: int = SLICE_MS) -> DataFrame:
     """``release_holds`` over readings (columns ``HOLD_INPUT``); a busy sensor's series is shared by several tasks."""
-    walked = between_holds(readings, hold_ms, slice_ms).mapInPandas(lambda it: release_holds(it, now, timeout_ms, hold_ms), RELEASE_SCHEMA)
+    walked = between_holds(readings, hold_ms, slice_ms, in_whole_stretches).mapInPandas(lambda it: release_holds(it, now, timeout_ms, hold_ms), RELEASE_SCHEMA)
     return walked.withColumns({"v": nan_if_missing("v"), "value": nan_if_missing("value")})
 
 

@@ -104,7 +104,6 @@ def hold_release(packets: DataFrame, changes: DataFrame, work: str, timeout_ms:
     intervals = cfg.validity(cfg.bridge_events(changes))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
         now = batch.agg(F.max("ingest_ms")).first()[0] or 0
         p = cfg.attach_asof(batch.where("data_type = 'PV'"), intervals, "sensor_id", "ingest_ms", ["burr_min", "burr_max"])
         r = unpack(p, [*KEY, "ingest_ms", "burr_min", "burr_max"]).where(F.size("values") > 0)
@@ -114,7 +113,6 @@ def hold_release(packets: DataFrame, changes: DataFrame, work: str, timeout_ms:
         emitted.write(walked.where("outcome != 'open'").select(*RELEASED_COLUMNS, "channels"), batch_id)
         waiting.write(walked.where("outcome = 'open'").select(*_names(OPEN_SCHEMA)), batch_id)
         walked.unpersist()
-        batch.unpersist()
 
     run_available(packets, sink, f"{work}/checkpoint")
     still_open = waiting.latest().withColumns({"value": F.col("v"), "outcome": F.lit("expired")})
