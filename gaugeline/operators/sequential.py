@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugeline.functions.columns import gt, lt
-from gaugeline.operators.series import SLICE, SLICE_MS, with_earlier
+from gaugeline.operators.series import SLICE, SLICE_MS, partitioned, with_earlier
 
 # Readings within this many milliseconds of sample time after an out-of-band
 # reading are held back before the hold is repaired or released.
@@ -31,16 +31,17 @@ HOLD_MS = 2_000
 ALARM_SPACING_MS = 10_000
 #: A sensor with more than one in so many rows is divided between tasks; there are fewer such sensors than this.
 BUSY = 200
+#: Arrival time in which a busy sensor's series is cut once: its packets may come many times a second.
+STRETCH_MS = 600_000
 
 
 def in_order(df: DataFrame, key: str, order: list[str], partitions: int | None = None) -> DataFrame:
     """Rows hash-partitioned by ``key`` and sorted by ``key`` then ``order`` within each partition."""
-    parts = df.repartition(partitions, key) if partitions else df.repartition(key)
-    return parts.sortWithinPartitions(key, *order)
+    return partitioned(df, partitions, key).sortWithinPartitions(key, *order)
 
 
 def in_stretches(rows: DataFrame, order: list[str], until: Column, clock: Column, cut_after: bool = False,
-                 slice_ms: int = SLICE_MS, copies: bool = False) -> DataFrame:
+                 slice_ms: int = STRETCH_MS, copies: bool = False, partitions: int | None = None) -> DataFrame:
     """Rows partitioned by stretches of each sensor's series that can be walked apart, sorted by sensor and ``order``.
 
     ``until`` is how long a row can influence later ones, null for never.  The
@@ -51,7 +52,8 @@ def in_stretches(rows: DataFrame, order: list[str], until: Column, clock: Column
     sensor spreads over tasks and the result stays that of one pass.  Other
     sensors are one stretch each.  The first column of ``order`` is the arrival
     time in milliseconds.  With ``copies`` rows that are equal in sensor and
-    ``order`` are copies, of which one stays.
+    ``order`` are copies, of which one stays.  Without ``partitions`` Spark
+    chooses their number.
 
     The cuts are found on the few columns that they need, so whole rows are
     moved only once.
@@ -75,7 +77,8 @@ def in_stretches(rows: DataFrame, order: list[str], until: Column, clock: Column
     own = F.struct(*order)
     begun = own > F.col("_at") if cut_after else own >= F.col("_at")
     stretch = F.when(begun, F.col("_slice")).otherwise(F.coalesce("_open", F.lit(-1)))
-    r = r.join(F.broadcast(slices), keys, "left").withColumn("_stretch", stretch).select(*rows.columns, "_stretch").repartition("sensor_id", "_stretch")
+    r = r.join(F.broadcast(slices), keys, "left").withColumn("_stretch", stretch).select(*rows.columns, "_stretch")
+    r = partitioned(r, partitions, "sensor_id", "_stretch")
     if copies:
         r = r.dropDuplicates(["sensor_id", "_stretch", *order])
     return r.sortWithinPartitions("sensor_id", "_stretch", *order).select(*rows.columns)
@@ -465,13 +468,13 @@ def throttle(batches: Iterable[pa.RecordBatch], spacing_ms: int = ALARM_SPACING_
 
 
 def throttle_alarms(alarms: DataFrame, order: list[str], spacing_ms: int = ALARM_SPACING_MS, mark: str | None = None,
-                    slice_ms: int | None = SLICE_MS) -> DataFrame:
+                    slice_ms: int | None = STRETCH_MS, partitions: int | None = None) -> DataFrame:
     """Throttles alarms (with ``sensor_id``, ``rtime``, ``time``) per sensor in the given arrival order.
 
     Without ``slice_ms`` each sensor's alarms stay in one task, which plans
     faster and suits alarms that are few among the readings.
     """
     alarm = F.lit(True) if mark is None else F.col(mark)
-    ordered = in_order(alarms, "sensor_id", order) if slice_ms is None else in_stretches(
-        alarms, order, F.when(alarm, F.col("time") + spacing_ms), F.when(alarm, F.col("rtime")), slice_ms=slice_ms)
+    ordered = in_order(alarms, "sensor_id", order, partitions) if slice_ms is None else in_stretches(
+        alarms, order, F.when(alarm, F.col("time") + spacing_ms), F.when(alarm, F.col("rtime")), slice_ms=slice_ms, partitions=partitions)
     return ordered.mapInArrow(lambda it: throttle(it, spacing_ms, mark), alarms.schema)

@@ -14,6 +14,24 @@ from pyspark.sql import functions as F
 #: Arrival time of one slice.
 SLICE_MS = 3_600_000
 SLICE = "slice"
+#: Readings for each partition of a step that sorts them.
+TASK_READINGS = 100_000
+
+
+def partitions_for(rows: DataFrame) -> int:
+    """How many partitions give each about ``TASK_READINGS`` readings; a packet counts by its entries."""
+    size = F.greatest(F.size("entries.time"), F.lit(1)) if "entries" in rows.columns else F.lit(1)
+    return max(1, -(-(rows.agg(F.sum(size)).first()[0] or 0) // TASK_READINGS))
+
+
+def partitioned(rows: DataFrame, partitions: int | None, *keys: str) -> DataFrame:
+    """Rows hash-partitioned by ``keys``; where more than one partition is needed, they stay as many as that.
+
+    Packets in a shuffle are a small fraction of the size of their sorted
+    readings.  Partitions that Spark merges by their size in the shuffle can
+    therefore outgrow a task's memory; those asked for by number are not merged.
+    """
+    return rows.repartition(partitions, *keys) if partitions and partitions > 1 else rows.repartition(*keys)
 
 
 def slice_of(arrival: str = "ingest_ms", slice_ms: int = SLICE_MS) -> Column:

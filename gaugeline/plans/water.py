@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from gaugeline.functions.columns import first_value, DEFAULT_UTC_OFFSET_MS
 from gaugeline.operators import config as cfg
 from gaugeline.operators import grading as gr
-from gaugeline.operators.series import SLICE, SLICE_MS, slice_of, with_earlier
+from gaugeline.operators.joins import small_side
+from gaugeline.operators.series import SLICE, SLICE_MS, partitioned, partitions_for, slice_of, with_earlier
 from gaugeline.plans.outputs import published
 from gaugeline.plans.readings import KEY, WATER_FIELDS, latest_n, out_of_range, raw_output, recent_members
 from gaugeline.sources.packets import COORDINATES, read_packets, read_table, unpack
@@ -25,6 +26,8 @@ from gaugeline.sources.packets import COORDINATES, read_packets, read_table, unp
 WATER_PREFIX = "tlm.water"
 ARRIVAL = ["ingest_ms", "topic", "kafka_partition", "kafka_offset", "pos"]
 TREND_RUN = 5
+#: What the three-point test compares and may emit of a reading.
+COMPARED = ["v", "time", "level", "values"]
 ALARM_COLUMNS = [*KEY, "pos", "trigger_pos", "time", "level", "values"]
 
 
@@ -37,9 +40,9 @@ def water_readings(packets: DataFrame, changes: DataFrame, dedup: bool = True, s
     packet's entry array, so no window over the packet is needed.  With
     ``skip_muted`` packets of muted sensors are left out before any test.
     """
-    p = packets.withColumn(SLICE, slice_of("ingest_ms", slice_ms))
+    p = partitioned(packets.withColumn(SLICE, slice_of("ingest_ms", slice_ms)), partitions_for(packets), "sensor_id", SLICE)
     if dedup:
-        p = p.repartition("sensor_id", SLICE).dropDuplicates(["sensor_id", SLICE, *COORDINATES])
+        p = p.dropDuplicates(["sensor_id", SLICE, *COORDINATES])
     p = cfg.attach_asof(p, cfg.validity(cfg.water_events(changes)), "sensor_id", "ingest_ms", WATER_FIELDS,
                         change_id_as="water_change_id")
     p = cfg.attach_asof(p, cfg.validity(cfg.schedule_events(changes)), "sensor_id", "ingest_ms", ["rules"],
@@ -75,7 +78,7 @@ def _ge0(x: Column) -> Column:
     return F.coalesce((x >= 0) & ~F.isnan(x), F.lit(False))
 
 
-def three_point(readings: DataFrame, keep_b_time: bool = False) -> DataFrame:
+def three_point(readings: DataFrame, keep_b_time: bool = False, earlier: DataFrame | None = None) -> DataFrame:
     """Five-case three-point test of each eligible reading ``e`` against the three before it.
 
     ``a, b, c`` are the three previous eligible raw values, oldest first, and
@@ -87,13 +90,31 @@ def three_point(readings: DataFrame, keep_b_time: bool = False) -> DataFrame:
 
     Every reading stays; ``case`` is null where the test emits nothing: for
     rejected and empty readings and for a sensor's first three eligible ones.
+    ``earlier`` has the last eligible readings of each sensor before these, as
+    ``last_eligible`` gives them.
     """
-    own = F.struct("v", "time", "level", "values")
-    r = with_earlier(readings, "sensor_id", ARRIVAL, own, F.col("eligible"), 3, "_before")
+    r = with_earlier(readings, "sensor_id", ARRIVAL, F.struct(*COMPARED), F.col("eligible"), 3, "_before")
+    if earlier is not None:
+        r = r.join(small_side(earlier.select("sensor_id", F.col("last").alias("_earlier")), 200_000), "sensor_id", "left")
+        r = r.withColumn("_before", _last_three(F.concat(F.coalesce("_earlier", F.array()), "_before"))).drop("_earlier")
     a, b, c = (F.get("_before", k) for k in range(3))
     return cased(r, a, b, c, keep_b_time).drop("_before")
 
 
+def _last_three(values: Column) -> Column:
+    return F.slice(values, F.greatest(F.size(values) - 3, F.lit(0)) + 1, 3)
+
+
+def last_eligible(readings: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Each sensor's last three eligible readings as the array ``last``, oldest first, after those in ``earlier``."""
+    newest = Window.partitionBy("sensor_id").orderBy(*[F.desc(c) for c in ARRIVAL])
+    r = readings.where("eligible").select("sensor_id", *ARRIVAL, F.struct(*COMPARED).alias("own"))
+    r = r.withColumn("_rank", F.row_number().over(newest)).where("_rank <= 3")
+    found = r.groupBy("sensor_id").agg(F.transform(F.sort_array(F.collect_list(F.struct("_rank", "own")), asc=False), lambda x: x["own"]).alias("_new"))
+    every = F.concat(F.coalesce("last", F.array()), F.coalesce("_new", F.array()))
+    return earlier.join(found, "sensor_id", "full").select("sensor_id", _last_three(every).alias("last"))
+
+
 def cased(r: DataFrame, first: Column, second: Column, third: Column, keep_b_time: bool = False) -> DataFrame:
     """Add ``case``, ``out_time``, ``out_level`` and ``out_values`` from the three readings before each."""
     a, b, c = first["v"], second["v"], third["v"]

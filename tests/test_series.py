@@ -2,13 +2,14 @@
 
 import math
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
-from gaugeline.operators import quality, sequential as seq
+from gaugeline.operators import quality, sequential as seq, series as divided
 from gaugeline.operators.series import SLICE, slice_of, with_earlier
-from gaugeline.plans import bridge, domains, water
+from gaugeline.plans import bridge, cleaned, domains, incidents, water
 from tests.builders import changes, packets
 
 NAN = float("nan")
@@ -134,3 +135,18 @@ def test_spike_holds_keep_nan(spark):
     for found in (bridge.despike(packets(spark, rows), c), bridge.marked_alarms(packets(spark, rows), c)):
         values = {r.kafka_offset: r.value for r in found.collect()}
         assert math.isnan(values[1]) and values[2] == 50
+
+
+SORTING = {
+    "incidents": lambda p, c: incidents.incidents(domains.alarm_outputs_of(p, c)),
+}
+
+
+@pytest.mark.parametrize("name", SORTING)
+def test_partitions_grow_with_readings(spark, monkeypatch, capsys, name):
+    """Steps that sort readings ask for partitions by number, so that they are not merged by their size in the shuffle."""
+    monkeypatch.setattr(divided, "TASK_READINGS", 50)
+    rows = series("B", "tlm.bridge.a", [1.0], 11) + series("W", "tlm.water.net", [1.0], 12)
+    SORTING[name](packets(spark, rows), changes(spark, [(1, "B1", "bridge", "added", None, 0)])).explain()
+    asked = [int(n) for n in re.findall(r"hashpartitioning\([^)]*, (\d+)\), REPARTITION_BY_NUM", capsys.readouterr().out)]
+    assert {math.ceil(sum(max(len(r[5]), 1) for r in part) / 50) for part in (rows[:500], rows[500:])} <= set(asked)
