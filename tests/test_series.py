@@ -150,3 +150,15 @@ def test_partitions_grow_with_readings(spark, monkeypatch, capsys, name):
     SORTING[name](packets(spark, rows), changes(spark, [(1, "B1", "bridge", "added", None, 0)])).explain()
     asked = [int(n) for n in re.findall(r"hashpartitioning\([^)]*, (\d+)\), REPARTITION_BY_NUM", capsys.readouterr().out)]
     assert {math.ceil(sum(max(len(r[5]), 1) for r in part) / 50) for part in (rows[:500], rows[500:])} <= set(asked)
+
+
+def test_last_eligible_readings_go_on(spark):
+    """Of made-up water readings the newest three of each sensor stay, old ones where a batch has fewer."""
+    doc = {"sensorRangeValue": {"burrMin": -5, "burrMax": 5, "sensorRangeMin": -1000, "sensorRangeMax": 1000}}
+    c = changes(spark, [(i, f"W{i}", "water", "added", doc, 0) for i in (1, 2, 3)])
+    last = spark.createDataFrame([], "sensor_id string, last array<struct<v:float,time:bigint,level:int,values:array<float>>>")
+    for first, found in ((0, {"W1": [2, 3, 4], "W2": [0]}), (10, {"W1": [3, 4, 10], "W2": [0, 10, 11], "W3": [12, 13, 14]})):
+        values = {"W1": range(5), "W2": [0]} if first == 0 else {"W1": [10, 5000], "W2": [10, 11], "W3": [11, 12, 13, 14]}
+        rows = [(s, "tlm.water.net", first + k, first + k, 0, [(0, 0, [v])], "PV") for s, vs in values.items() for k, v in enumerate(vs)]
+        last = water.last_eligible(water.water_readings(packets(spark, rows), c, dedup=False), last)
+        assert {r.sensor_id: [x.v for x in r.last] for r in last.collect()} == found
