@@ -7,9 +7,9 @@ word order, noise and foreign matter score low for each word.
 Frequent words are tokens of their own, the more of them the more text there is;
 the others share tokens by their ending and length, and such a word has the part
 of its token's probability that its own count has in the token's.  The network is trained where the documents lie:
-every task goes on training from the same start with a fixed share of its own
-text, and the mean of all tasks' weights is the model.  Word counts cover every
-document.
+every task goes on training from the same start with its own text, and the mean
+of all tasks' weights is the model.  Training predicts every word of every
+document once, and word counts cover every document.
 """
 
 from __future__ import annotations
@@ -35,8 +35,8 @@ GROUPS, WORDS = 40, 4_000_000
 #: Words whose own counts are kept; the rarer ones count as the mean of those that share their token.
 KNOWN = 1 << 20
 EMBEDDING, HIDDEN = 12, 32
-#: Share of all words that training predicts.
-TRAINED = 0.02
+#: Learning rates of the rounds of training; each round predicts its part of all words.
+RATES = (0.003, 0.001)
 BATCH = 2048
 #: Weight sets whose mean one task takes.
 TOGETHER = 32
@@ -210,26 +210,29 @@ class MaskedNet:
             to_hidden[own] += error @ w["word"][g].T
         back = to_hidden * (1 - h * h) / n
         out |= {"in": x.T @ back, "in_base": back.sum(axis=0), "embedding": np.zeros_like(w["embedding"])}
-        np.add.at(out["embedding"], context, (back @ w["in"].T).reshape(n, 2 * SIDE, EMBEDDING))
+        order = np.argsort(context, axis=None, kind="stable")
+        seen, first = np.unique(context.ravel()[order], return_index=True)
+        out["embedding"][seen] = np.add.reduceat((back @ w["in"].T).reshape(-1, EMBEDDING)[order], first)
         return out
 
 
-def _trained(start: bytes, words: Vocabulary, share: float, rate: float):
-    """Train on from ``start`` with a share of this task's words; one row of weights for each task that has any."""
+def _trained(start: bytes, words: Vocabulary, turn: int):
+    """Train on from ``start`` with the words of this task whose turn it is; one row of weights for each task that has any."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        net, rng = MaskedNet.unpacked(start, words.groups), np.random.default_rng(3)
-        adam, seen, waiting = Adam(net.weights, rate), 0, []
+        net = MaskedNet.unpacked(start, words.groups)
+        adam, seen, waiting = Adam(net.weights, RATES[turn]), 0, []
         for batch in batches:
             for _, _, data, offsets in text_blocks(batch.column(0)):
                 found = hash_words(data, offsets)
                 tokens = words.encode(data, found)
-                own = np.flatnonzero(rng.random(len(tokens)) < share)
+                own = np.arange(turn, len(tokens), len(RATES))
                 waiting.append((contexts(tokens, found.counts)[own], tokens[own]))
                 if sum(len(t) for _, t in waiting) >= BATCH:
                     context, tokens = map(np.concatenate, zip(*waiting))
-                    for i in range(0, len(tokens), BATCH):
+                    whole = len(tokens) // BATCH * BATCH
+                    for i in range(0, whole, BATCH):
                         adam.step(net.slopes(context[i:i + BATCH], tokens[i:i + BATCH]))
-                    seen, waiting = seen + len(tokens), []
+                    seen, waiting = seen + whole, [(context[whole:], tokens[whole:])]
         if waiting and sum(len(t) for _, t in waiting):
             context, tokens = map(np.concatenate, zip(*waiting))
             adam.step(net.slopes(context, tokens))
@@ -249,7 +252,7 @@ def _mean(rows: pa.Table) -> pa.Table:
 
 
 def trained_net(spark: SparkSession, docs: DataFrame, words: Vocabulary, sample: int = 400) -> MaskedNet:
-    """A first network from ``sample`` documents of up to 20,000 characters, then two rounds of training in all tasks and averaging."""
+    """A first network from ``sample`` documents of up to 20,000 characters, then training on all words in rounds, each in all tasks with averaging."""
     rows = docs.where(F.length("text").between(1, 20_000)).select(F.xxhash64("text").alias("h"), "text").orderBy("h").limit(sample)
     net = MaskedNet.fresh(words.groups)
     texts = [r.text for r in rows.collect()]
@@ -262,9 +265,9 @@ def trained_net(spark: SparkSession, docs: DataFrame, words: Vocabulary, sample:
         for _ in range(300 if len(tokens) else 0):
             own = rng.integers(0, len(tokens), BATCH)
             adam.step(net.slopes(around[own], tokens[own]))
-    for rate in (0.003, 0.001):
+    for turn in range(len(RATES)):
         start = net.packed()
-        sets = stored(spark, docs.select("text").mapInArrow(_trained(start, words, TRAINED / 2, rate), "part long, words double, weights binary"), "weights")
+        sets = stored(spark, docs.select("text").mapInArrow(_trained(start, words, turn), "part long, words double, weights binary"), "weights")
         count = sets.count()
         while count > 1:
             sets = stored(spark, sets.withColumn("own", F.floor(F.col("part") / TOGETHER)).groupBy("own").applyInArrow(

@@ -155,3 +155,12 @@ def test_large_groups_lose_no_link(spark, monkeypatch):
     found = {r["doc_id"]: r["class_id"] for r in neardup.near_duplicate_classes(spark, docs).collect()}
     assert 1 < len(set(least.tolist())) < 150
     assert [found[k] for k in range(150)] == least.tolist()
+
+
+def test_likelihood_learns_from_every_word(spark):
+    table = spark.createDataFrame([(i, " ".join(f"w{(i * k) % 50}" for k in range(i))) for i in range(120)], "doc_id long, text string").repartition(3)
+    words = likelihood.vocabulary(spark, table)
+    start = likelihood.MaskedNet.fresh(words.groups).packed()
+    seen = [table.select("text").mapInArrow(likelihood._trained(start, words, turn), "part long, words double, weights binary").agg(F.sum("words")).first()[0]
+            for turn in range(len(likelihood.RATES))]
+    assert sum(seen) == sum(range(120))
