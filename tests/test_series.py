@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from gaugeline.operators import quality, sequential as seq, series as divided
 from gaugeline.operators.series import SLICE, slice_of, with_earlier
-from gaugeline.plans import bridge, cleaned, domains, incidents, water
+from gaugeline.plans import bridge, domains, incidents, water
 from tests.builders import changes, packets
 
 NAN = float("nan")
@@ -139,6 +139,7 @@ def test_spike_holds_keep_nan(spark):
 
 SORTING = {
     "incidents": lambda p, c: incidents.incidents(domains.alarm_outputs_of(p, c)),
+    "alarms": domains.alarm_outputs_of,
 }
 
 
