@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugeline.llm.components import stored
-from gaugeline.llm.nets import Adam, softmax
+from gaugeline.llm.nets import Adam
 from gaugeline.llm.words import FOLD, Words, distinct, hash_words, text_blocks
 
 SIDE = 3
@@ -38,6 +38,8 @@ EMBEDDING, HIDDEN = 12, 32
 #: Learning rates of the rounds of training; each round predicts its part of all words.
 RATES = (0.003, 0.001)
 BATCH = 2048
+#: Words that are scored at once: their logits fit a processor's cache.
+SCORED = 1 << 13
 #: Weight sets whose mean one task takes.
 TOGETHER = 32
 
@@ -145,6 +147,13 @@ def contexts(tokens: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return np.stack([padded[place + d] for k in range(1, SIDE + 1) for d in (-k, k)], axis=1)
 
 
+def shares_of(logits: np.ndarray) -> np.ndarray:
+    """Softmax of each row, in place; logits are bounded so that their exponentials stay finite."""
+    np.exp(np.clip(logits, -60, 60, out=logits), out=logits)
+    logits /= (logits @ np.ones(logits.shape[1], np.float32))[:, None]
+    return logits
+
+
 class MaskedNet:
     """Embeds both sides, and predicts first the word's group and then the word in its group."""
 
@@ -171,48 +180,63 @@ class MaskedNet:
         return net
 
     def hidden(self, context: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        x = self.weights["embedding"][context].reshape(len(context), -1)
+        x = self.weights["embedding"].take(context, axis=0).reshape(len(context), -1)
         return x, np.tanh(x @ self.weights["in"] + self.weights["in_base"])
 
+    def by_group(self, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[tuple[int, slice]]]:
+        """An order of tokens by their groups; in that order their groups, their places in these and each group's rows."""
+        groups = len(self.weights["group_base"])
+        order = np.argsort((tokens // groups).astype(np.uint16), kind="stable")
+        group, word = np.divmod(tokens[order], groups)
+        at = np.searchsorted(group, np.arange(groups + 1))
+        return order, group, word, [(g, slice(at[g], at[g + 1])) for g in np.flatnonzero(np.diff(at))]
+
+    def word_logits(self, h: np.ndarray, rows: list[tuple[int, slice]]) -> np.ndarray:
+        """Logits of the words in each row's own group."""
+        logits = np.empty((len(h), len(self.weights["group_base"])), np.float32)
+        for g, part in rows:
+            np.matmul(h[part], self.weights["word"][g], out=logits[part])
+            logits[part] += self.weights["word_base"][g]
+        return logits
+
     def log_probabilities(self, context: np.ndarray, tokens: np.ndarray) -> np.ndarray:
         """The logarithm of each token's probability between its neighbours."""
         out = np.empty(len(tokens), np.float64)
-        w, groups = self.weights, len(self.weights["group_base"])
-        for i in range(0, len(tokens), 1 << 15):
-            own = tokens[i:i + (1 << 15)]
-            order = np.argsort((own // groups).astype(np.uint16), kind="stable")
-            group, word = np.divmod(own[order], groups)
-            h = self.hidden(context[i:i + (1 << 15)][order])[1]
-            logits = h @ w["group"] + w["group_base"]
-            total = logits[np.arange(len(own)), group] - np.log(np.exp(logits).sum(axis=1))
-            at = np.searchsorted(group, np.arange(groups + 1))
-            for g in np.flatnonzero(np.diff(at)):
-                part = slice(at[g], at[g + 1])
-                logits = h[part] @ w["word"][g] + w["word_base"][g]
-                total[part] += logits[np.arange(len(logits)), word[part]] - np.log(np.exp(logits).sum(axis=1))
+        w, ones = self.weights, np.ones(len(self.weights["group_base"]), np.float32)
+        for i in range(0, len(tokens), SCORED):
+            order, group, word, rows = self.by_group(tokens[i:i + SCORED])
+            h, every = self.hidden(context[i:i + SCORED][order])[1], np.arange(len(order))
+            total = np.zeros(len(order))
+            for logits, own in ((h @ w["group"] + w["group_base"], group), (self.word_logits(h, rows), word)):
+                total += logits[every, own]
+                total -= np.log(np.exp(logits, out=logits) @ ones)
             out[i + order] = total
         return out
 
     def slopes(self, context: np.ndarray, tokens: np.ndarray) -> dict[str, np.ndarray]:
         """Slopes of the mean negative log-probability."""
         w, n = self.weights, len(tokens)
+        order, group, word, rows = self.by_group(tokens)
+        context, every = context[order], np.arange(n)
         x, h = self.hidden(context)
-        group, word = np.divmod(tokens, len(w["group_base"]))
-        error = softmax(h @ w["group"] + w["group_base"])
-        error[np.arange(n), group] -= 1
-        out = {"group": h.T @ error / n, "group_base": error.mean(axis=0), "word": np.zeros_like(w["word"]), "word_base": np.zeros_like(w["word_base"])}
+        error = shares_of(h @ w["group"] + w["group_base"])
+        error[every, group] -= 1
+        error /= n
+        ones = np.ones(n, np.float32)
+        out = {"group": h.T @ error, "group_base": ones @ error, "word": np.zeros_like(w["word"]), "word_base": np.zeros_like(w["word_base"])}
         to_hidden = error @ w["group"].T
-        for g in np.unique(group):
-            own = np.flatnonzero(group == g)
-            error = softmax(h[own] @ w["word"][g] + w["word_base"][g])
-            error[np.arange(len(own)), word[own]] -= 1
-            out["word"][g], out["word_base"][g] = h[own].T @ error / n, error.sum(axis=0) / n
-            to_hidden[own] += error @ w["word"][g].T
-        back = to_hidden * (1 - h * h) / n
-        out |= {"in": x.T @ back, "in_base": back.sum(axis=0), "embedding": np.zeros_like(w["embedding"])}
-        order = np.argsort(context, axis=None, kind="stable")
-        seen, first = np.unique(context.ravel()[order], return_index=True)
-        out["embedding"][seen] = np.add.reduceat((back @ w["in"].T).reshape(-1, EMBEDDING)[order], first)
+        error = shares_of(self.word_logits(h, rows))
+        error[every, word] -= 1
+        error /= n
+        for g, part in rows:
+            np.matmul(h[part].T, error[part], out=out["word"][g])
+            out["word_base"][g] = ones[part] @ error[part]
+            to_hidden[part] += error[part] @ w["word"][g].T
+        back = to_hidden * (1 - h * h)
+        around = context.T.astype(np.int64).ravel()
+        columns = (w["in"] @ back.T).reshape(2 * SIDE, EMBEDDING, n).transpose(1, 0, 2).reshape(EMBEDDING, -1)
+        embedding = np.stack([np.bincount(around, column, len(w["embedding"])) for column in columns], axis=1)
+        out |= {"in": (back.T @ x).T, "in_base": ones @ back, "embedding": embedding.astype(np.float32)}
         return out
 
 

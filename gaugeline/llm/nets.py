@@ -24,9 +24,17 @@ class Adam:
 
     def step(self, slopes: dict[str, np.ndarray]) -> None:
         self.steps += 1
+        scale = self.rate / (1 - 0.9 ** self.steps)
         for k, g in slopes.items():
             m, s = self.mean[k], self.square[k]
-            m += 0.1 * (g - m)
-            s += 0.01 * (g * g - s)
-            scale = self.rate / (1 - 0.9 ** self.steps)
-            self.weights[k] -= scale * m / (np.sqrt(s / (1 - 0.99 ** self.steps)) + 1e-6)
+            change = g - m
+            change *= 0.1
+            m += change
+            change = np.multiply(g, g, out=change)
+            change -= s
+            change *= 0.01
+            s += change
+            root = s / (1 - 0.99 ** self.steps)
+            np.sqrt(root, out=root)
+            root += 1e-6
+            self.weights[k] -= np.divide(scale * m, root, out=root)

@@ -164,3 +164,29 @@ def test_likelihood_learns_from_every_word(spark):
     seen = [table.select("text").mapInArrow(likelihood._trained(start, words, turn), "part long, words double, weights binary").agg(F.sum("words")).first()[0]
             for turn in range(len(likelihood.RATES))]
     assert sum(seen) == sum(range(120))
+
+
+def test_slopes_match_differences_of_the_loss():
+    rng = np.random.default_rng(2)
+    net = likelihood.MaskedNet.fresh(9)
+    context, tokens = rng.integers(0, 81, (50, 2 * likelihood.SIDE)), rng.integers(0, 81, 50)
+    slopes = net.slopes(context, tokens)
+    for name, weights in net.weights.items():
+        at, before = np.unravel_index(np.argmax(np.abs(slopes[name])), weights.shape), weights.copy()
+        losses = []
+        for step in (0.01, -0.01):
+            weights[at] = before[at] + step
+            losses.append(-net.log_probabilities(context, tokens).mean())
+        weights[at] = before[at]
+        assert np.isclose((losses[0] - losses[1]) / 0.02, slopes[name][at], rtol=0.01), name
+
+
+def test_words_of_a_group_are_predicted_together():
+    """One array has the logits of all words, so that shares are taken once for a batch and not once for each group."""
+    net, h = likelihood.MaskedNet.fresh(9), np.ones((6, likelihood.HIDDEN), np.float32)
+    order, group, _, rows = net.by_group(np.array([80, 0, 40, 1, 79, 41]))
+    assert list(order) == [1, 3, 2, 5, 0, 4] and [g for g, _ in rows] == [0, 4, 8]
+    expected = np.stack([h[0] @ net.weights["word"][g] + net.weights["word_base"][g] for g in group])
+    assert np.allclose(net.word_logits(h, rows), expected, atol=1e-5)
+    shares = likelihood.shares_of(np.array([[1000, 0, -1000], [2, 2, 2]], np.float32))
+    assert np.allclose(shares, [[1, 0, 0], [1 / 3] * 3])
