@@ -20,13 +20,14 @@ from dataclasses import dataclass
 from itertools import pairwise
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugeline.llm.tokens import encoder, tokenizer_text
-from gaugeline.llm.words import distinct, ranges, text_blocks, word_documents
+from gaugeline.llm.words import ranges, text_blocks, word_documents
 
 WINDOW = 4096
 #: Most bytes of a shard, and the share of them that shards are meant to have.
@@ -107,7 +108,7 @@ class ShardIndex:
         """Unused documents that share words with the seed, best first; every word of the seed counts."""
         words = self.row_words[self.row_at[seed]:self.row_at[seed + 1]]
         hits = ranges(self.word_at[words], self.word_at[words + 1])
-        scores = np.bincount(self.posting_rows[hits], self.posting_weights[hits], self.documents)
+        scores = np.bincount(self.posting_rows.take(hits), self.posting_weights.take(hits), self.documents)
         scores[used] = 0
         best = np.argpartition(-scores, wanted)[:wanted] if len(scores) > wanted else np.arange(len(scores))
         best = best[scores[best] > 0]
@@ -169,17 +170,16 @@ def _places(definition: str, known: Frequencies, fill: int):
     A text's two rarest words among those in at least ``fill`` documents decide, then the salt, so no group is indivisible.
     """
     ranks = known.ranks(fill)
+    telling = pd.Index(known.words[ranks > 0])
+    ranks = np.append(ranks[ranks > 0], 0)  # the last one is that of all other words
 
     def places(texts: pa.Array, salts: pa.Array) -> np.ndarray:
         words, out = encoder(definition), np.zeros(len(texts), np.int64)
         for first, end, data, offsets in text_blocks(texts):
             hashes, counts = words.words(data, offsets)
-            if not len(hashes) or not len(ranks):
+            if not len(hashes):
                 continue
-            keys, _, number = distinct(hashes)
-            keys &= ~np.uint64((1 << 20) - 1)
-            at = np.minimum(np.searchsorted(known.words, keys), len(ranks) - 1)
-            rank = np.where(known.words[at] == keys, ranks[at], 0)[number]
+            rank = ranks[telling.get_indexer(hashes & ~np.uint64((1 << 20) - 1))]
             full = np.flatnonzero(counts)
             starts = (np.cumsum(counts) - counts)[full]
             best = np.maximum.reduceat(rank, starts)
@@ -250,8 +250,7 @@ def packed(docs: DataFrame, definition: str) -> DataFrame:
         for shard in _whole_shards(batches):
             names = shard["doc_id"].combine_chunks()
             for first, end, data, offsets in text_blocks(shard["text"], SHARD_BYTES):
-                ids, counts, hashes, rows = words.encode(data, offsets)
-                keys, _, number = distinct(hashes)
+                ids, counts, keys, number, rows = words.encode(data, offsets)
                 sizes = counts + 1
                 closed = np.insert(ids, np.cumsum(counts), END).astype("<u4")
                 begins = np.cumsum(sizes) - sizes

@@ -151,6 +151,17 @@ def test_packing_places_every_token_once(spark):
     assert packing.packed(docs(spark, []), definition).count() == 0
 
 
+def test_words_are_encoded_once():
+    """Words with the same place in the table do not drive each other out."""
+    own, counts = tokens.WordEncoder(tokens.tokenizer_text()), []
+    encode = own._ids
+    own._ids = lambda words: (counts.append(len(words)), encode(words))[1]
+    text = np.frombuffer(" ".join(f"word{i}" for i in range(5000)).encode(), np.uint8)
+    first, again = (own.encode(text, np.array([0, len(text)]))[0].tolist() for _ in range(2))
+    assert first == again == own.tokenizer.encode(text.tobytes().decode(), add_special_tokens=False).ids
+    assert counts == [5000]
+
+
 def test_a_seed_with_many_words_of_its_own_finds_its_neighbours():
     """Document 0 shares ten words with document 2; a hundred others are its own."""
     words = np.concatenate((np.arange(110), np.arange(200, 300), np.arange(100, 110), np.arange(300, 400)))
